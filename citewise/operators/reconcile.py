@@ -190,3 +190,21 @@ def check_schema_conformance(staged: DataFrame, gold: T.StructType) -> DataFrame
         "expected_type string, actual_type string, failed_conversions bigint"
     )
     return spark.createDataFrame(rows, schema)
+
+
+# The export table's columns with the types its text should convert to.
+EXPORT_GOLD_SCHEMA = T.StructType(
+    [T.StructField("source_file", T.StringType()), T.StructField("file_row", T.IntegerType())]
+    + [T.StructField(c, T.StringType()) for c in [
+        "ticket_number", "officer_id", "officer_last_name", "officer_first_name", "officer_middle_initial",
+    ]]
+    + [T.StructField("violation_date", T.DateType()), T.StructField("charge_time", T.IntegerType())]
+    + [T.StructField(c, T.StringType()) for c in [
+        "statute", "violation_description", "case_type_code", "case_status_code", "offense_street_name", "warning_flag",
+    ]]
+    + [T.StructField("penalty", T.DecimalType(18, 2)), T.StructField("court_date", T.DateType())]
+    + [T.StructField(c, T.StringType()) for c in ["make_description"]]
+    + [T.StructField("model_year", T.IntegerType())]
+    + [T.StructField(c, T.StringType()) for c in ["plate", "plate_state", "parking_note", "jurisdiction_code"]]
+    + [T.StructField("loaded_at", T.TimestampType())]
+)

@@ -422,3 +422,104 @@ def filter_attributable(spark: SparkSession, path: str, bureau: str | None = Non
 
 def split_windows_by_month(spark: SparkSession, path: str) -> DataFrame:
     return overrides.split_windows_by_month(t.read_table(spark, path, t.DATED_OVERRIDES))
+
+
+# Name audits --------------------------------------------------------------------------------
+
+def score_name_agreement(spark: SparkSession, path: str) -> DataFrame:
+    from citewise.plans.names import name_agreement_report
+
+    return name_agreement_report(spark, path)
+
+
+def fuzzy_fallback_join(spark: SparkSession, path: str) -> DataFrame:
+    from citewise.plans.names import fuzzy_fallback_join as join
+
+    e = inputs.enriched(spark, path)
+    return join(e, inputs.roster_table(spark, path)).select(
+        "source_file", "file_row", "badge", "officer_name_raw", "assignment_found",
+        "fuzzy_ref_number", "fuzzy_display_name", "fuzzy_score",
+    )
+
+
+# Pipelines and publishing ------------------------------------------------------------------
+
+def stage_tickets(spark: SparkSession, path: str, as_of: str = "2026-01-15", run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    from citewise.plans import pipelines
+
+    return pipelines.stage_tickets(spark, path, as_of, run_ts)
+
+
+def stage_with_cutover(spark: SparkSession, path: str, as_of: str = "2026-01-15", cutover: str = "2025-03-01") -> DataFrame:
+    from citewise.plans import pipelines
+
+    return pipelines.stage_with_cutover(spark, path, as_of, cutover)
+
+
+def stage_hybrid(spark: SparkSession, path: str, as_of: str = "2026-01-15") -> DataFrame:
+    from citewise.plans import pipelines
+
+    return pipelines.stage_hybrid(spark, path, as_of)
+
+
+def stage_court_reports(spark: SparkSession, path: str, as_of: str = "2026-01-15") -> DataFrame:
+    from citewise.plans import pipelines
+
+    return pipelines.stage_court_reports(spark, path, as_of)
+
+
+def rebuild_history(spark: SparkSession, path: str, as_of: str = "2026-01-15") -> DataFrame:
+    from citewise.plans import pipelines
+
+    return pipelines.rebuild_history(spark, path, as_of)
+
+
+def reconcile_raw_vs_staged(spark: SparkSession, path: str, year_month_key: int = 202512) -> DataFrame:
+    from citewise.plans import pipelines
+
+    staged = pipelines.staged_tickets(spark, path)
+    return reconcile.reconcile_raw_vs_staged(inputs.tickets(spark, path), staged, inputs.roster_dim(spark, path), year_month_key)
+
+
+def check_schema_conformance(spark: SparkSession, path: str) -> DataFrame:
+    """The raw export table as staged (all text) against the typed export schema."""
+    return reconcile.check_schema_conformance(inputs.exports(spark, path), reconcile.EXPORT_GOLD_SCHEMA)
+
+
+def merge_roster_updates(spark: SparkSession, path: str) -> DataFrame:
+    """Merge the updates, write the updated roster and the change log, return the updated roster."""
+    from citewise.plans import publish
+
+    out = publish.output_root(spark)
+    merged = _merged_roster(spark, path)
+    changes = roster_updates.roster_change_log(inputs.roster_table(spark, path), merged)
+    merged.write.mode("overwrite").parquet(f"{out}/roster_updates/roster")
+    changes.write.mode("overwrite").parquet(f"{out}/roster_updates/change_log")
+    return spark.read.parquet(f"{out}/roster_updates/roster")
+
+
+def publish_snapshot(spark: SparkSession, path: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Publish the staged fact as a new version and return what the latest pointer now names."""
+    from citewise.plans import pipelines, publish
+
+    table_dir = f"{publish.output_root(spark)}/snapshots/staged_tickets"
+    publish.publish_snapshot(pipelines.staged_tickets(spark, path, run_ts=run_ts), table_dir, publish.version_name(run_ts))
+    return publish.read_latest(spark, table_dir)
+
+
+def publish_month(spark: SparkSession, path: str, year_month_key: int = 202512, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Restage one month from the raw exports and overwrite only its partition; returns that partition."""
+    from citewise.plans import pipelines, publish
+
+    table_dir = f"{publish.output_root(spark)}/snapshots/staged_tickets"
+    if publish.latest_pointer(spark, table_dir) is None:
+        publish.publish_snapshot(pipelines.staged_tickets(spark, path, run_ts=run_ts), table_dir, publish.version_name(run_ts))
+    fresh = pipelines.staged_tickets(spark, path, run_ts=run_ts, months=[year_month_key])
+    publish.publish_month(fresh, table_dir, year_month_key)
+    return publish.read_latest(spark, table_dir).where(F.col("year_month_key") == year_month_key)
+
+
+def publish_report_bundle(spark: SparkSession, path: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    from citewise.plans import bundle
+
+    return bundle.publish_report_bundle(spark, path, run_ts)

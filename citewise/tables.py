@@ -45,3 +45,17 @@ def small_side(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     limit = broadcast_limit(df.sparkSession) if max_rows is None else max_rows
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
+
+
+def stable(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` with a reliable checkpoint in the cluster's checkpoint folder.
+
+    The folder comes from the session (``spark.checkpoint.dir``); none is invented here.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder to run this job")
+        sc.setCheckpointDir(configured)
+    return df.checkpoint(eager=True)
