@@ -105,7 +105,10 @@ def fill_from_roster(court: DataFrame, roster_dim: DataFrame) -> DataFrame:
     keyed = court.withColumn("badge", court_badge_key("badge_raw"))
     j = keyed.join(small_side(dim), keyed["badge"] == dim["_rbadge"], "left")
     found = F.coalesce(F.col("_found"), F.lit(False))
-    fill = lambda c: F.when(found, F.col(c)).when(F.col("badge").isNotNull(), F.lit("UNKNOWN"))
+
+    def fill(c):
+        return F.when(found, F.col(c)).when(F.col("badge").isNotNull(), F.lit("UNKNOWN"))
+
     return j.select(
         keyed["*"],
         F.coalesce(text.clean("officer_name_raw"), F.col("_rname")).alias("officer_display_name"),
