@@ -98,12 +98,14 @@ def categorize_statute(exports: DataFrame) -> DataFrame:
     return exports.select("source_file", "file_row", "statute", statute_category().alias("violation_category"))
 
 
+def code_prefix_type(statute="statute") -> F.Column:
+    """'Parking' for a code starting P, 'Moving' for M, else 'Unknown'."""
+    c = F.substring(F.upper(text.strip(statute)), 1, 1)
+    return F.when(c == "P", "Parking").when(c == "M", "Moving").otherwise("Unknown")
+
+
 def type_from_code_prefix(exports: DataFrame) -> DataFrame:
-    c = F.substring(F.upper(text.strip("statute")), 1, 1)
-    return exports.select(
-        "source_file", "file_row",
-        F.when(c == "P", "Parking").when(c == "M", "Moving").otherwise("Unknown").alias("violation_type"),
-    )
+    return exports.select("source_file", "file_row", code_prefix_type().alias("violation_type"))
 
 
 def role_rule(df: DataFrame, unit_col: str = "wg3") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from citewise.functions import dates, text
 from citewise.functions.badges import pad_to
@@ -16,6 +17,27 @@ AGGREGATE_STATUTE = {"M": "39:4-85", "P": "175-10", "C": "MUNICIPAL"}
 AGGREGATE_NAME = "MULTIPLE OFFICERS"
 AGGREGATE_ORG = "AGGREGATE"
 
+# The staged fact's columns as the dashboards read them, in order.
+STAGED_FACT_SCHEMA = T.StructType([
+    T.StructField("ticket_number", T.StringType()), T.StructField("ticket_count", T.LongType()),
+    T.StructField("is_aggregate", T.BooleanType()), T.StructField("badge", T.StringType()),
+    T.StructField("officer_display_name", T.StringType()), T.StructField("officer_name_raw", T.StringType()),
+    T.StructField("issue_date", T.DateType()), T.StructField("violation_number", T.StringType()),
+    T.StructField("violation_description", T.StringType()), T.StructField("violation_type", T.StringType()),
+    T.StructField("type", T.StringType()), T.StructField("status", T.StringType()),
+    T.StructField("location", T.StringType()), T.StructField("warning_flag", T.StringType()),
+    T.StructField("source_file", T.StringType()), T.StructField("etl_version", T.StringType()),
+    T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
+    T.StructField("year_month_key", T.IntegerType()), T.StructField("month_year", T.StringType()),
+    T.StructField("team", T.StringType()), T.StructField("wg1", T.StringType()), T.StructField("wg2", T.StringType()),
+    T.StructField("wg3", T.StringType()), T.StructField("wg4", T.StringType()), T.StructField("wg5", T.StringType()),
+    T.StructField("poss_contract_type", T.StringType()), T.StructField("assignment_found", T.BooleanType()),
+    T.StructField("data_quality_score", T.IntegerType()), T.StructField("data_quality_tier", T.StringType()),
+    T.StructField("total_paid_amount", T.DecimalType(18, 2)), T.StructField("fine_amount", T.DecimalType(18, 2)),
+    T.StructField("cost_amount", T.DecimalType(18, 2)), T.StructField("misc_amount", T.DecimalType(18, 2)),
+    T.StructField("processing_timestamp", T.TimestampType()),
+])
+
 FACT_COLUMNS = [
     "ticket_number", "issue_date", "year_month_key", "type", "ticket_count", "is_aggregate", "badge", "source_file",
 ]

@@ -523,3 +523,77 @@ def publish_report_bundle(spark: SparkSession, path: str, run_ts: str = DEFAULT_
     from citewise.plans import bundle
 
     return bundle.publish_report_bundle(spark, path, run_ts)
+
+
+# Generic staging steps ------------------------------------------------------------------------
+
+def filter_period(spark: SparkSession, path: str, as_of: str = "2026-01-15") -> DataFrame:
+    from citewise.operators import staging
+
+    return staging.filter_period(inputs.tickets(spark, path), as_of=as_of).select(
+        "source_file", "file_row", "ticket_number", "issue_date"
+    )
+
+
+def sanitize_types(spark: SparkSession, path: str) -> DataFrame:
+    from citewise.operators import staging
+
+    return staging.sanitize_types(
+        inputs.exports(spark, path), numeric=["penalty", "model_year", "charge_time"],
+        date_cols=["violation_date", "court_date"],
+        text_cols=["ticket_number", "officer_last_name", "statute", "violation_description", "plate"],
+    )
+
+
+def align_to_schema(spark: SparkSession, path: str) -> DataFrame:
+    """Conformed tickets in the staged fact's column order and types, absent columns typed defaults."""
+    from citewise.operators import staging
+
+    e = inputs.enriched(spark, path).withColumns({
+        "location": F.col("offense_street_name"),
+        "year": F.year("issue_date"), "month": F.month("issue_date"),
+        "month_year": F.date_format("issue_date", "MM-yy"),
+        "violation_type": classify.code_prefix_type("violation_number"),
+        "is_aggregate": F.lit(False),
+    })
+    return staging.align_to_schema(e, history.STAGED_FACT_SCHEMA, typed_defaults=True)
+
+
+def conform_court(spark: SparkSession, path: str) -> DataFrame:
+    """Court rows read by header name (primary, then fallback) instead of by position."""
+    from citewise.operators import staging
+
+    records = staging.promote_header(inputs.court_cells(spark, path))
+    rows = staging.conform_court(records)
+    return staging.drop_report_footers(rows).where(F.col("ticket_number") != "TICKET NUMBER")
+
+
+def clean_officer_names(spark: SparkSession, path: str) -> DataFrame:
+    from citewise.operators import staging
+
+    c = inputs.court_rows(spark, path)
+    return c.select(
+        "report_file", "row_no", "officer_name_raw",
+        staging.clean_officer_name(F.col("officer_name_raw")).alias("clean_name"),
+        staging.clean_officer_name(F.col("officer_name_raw"), title_case=True).alias("title_name"),
+    )
+
+
+def reset_historical_attribution(spark: SparkSession, path: str) -> DataFrame:
+    from citewise.operators import staging
+    from citewise.plans import pipelines
+
+    fact = pipelines.staged_tickets(spark, path)
+    agg = F.coalesce(F.col("is_aggregate"), F.lit(False))
+    return staging.reset_historical_attribution(fact, agg, ~agg).select(
+        "ticket_number", "year_month_key", "type", "ticket_count", "is_aggregate", "badge", "officer_display_name", "wg2"
+    )
+
+
+def project_dfr_log(spark: SparkSession, path: str) -> DataFrame:
+    """Drone-patrol tickets of the staged window in the patrol log's layout."""
+    from citewise.operators import dfr
+    from citewise.plans import pipelines
+
+    staged = pipelines.staged_tickets(spark, path)
+    return dfr.project_dfr_log(staged.where(dfr.is_dfr_row(staged)))
