@@ -297,16 +297,19 @@ def attributable(df: DataFrame, bureau: str | None = None) -> DataFrame:
 
 
 def top_officers_latest_month(rows: DataFrame, ticket_type: str = "M", k: int = 5) -> DataFrame:
-    """The k officers with most tickets of a type in the latest month that has any."""
+    """The k officers with most tickets of a type in the latest month that has any.
+
+    Tickets are counted per (officer, month) in one pass; the latest month is then
+    found on that small grouped result, so the fact is scanned once.
+    """
     sel = attributable(rows.where((F.col("type") == ticket_type) & F.col("issue_date").isNotNull()))
-    latest = sel.agg(F.max("year_month_key").alias("_latest"))
-    in_month = sel.join(F.broadcast(latest), F.col("year_month_key") == F.col("_latest"))
-    g = in_month.groupBy("badge", "officer_display_name", "wg2", "year_month_key").agg(
-        F.count(F.lit(1)).alias("tickets")
-    )
-    top = g.orderBy(F.col("tickets").desc(), "badge", "officer_display_name", "wg2").limit(k)
+    g = sel.groupBy("badge", "officer_display_name", "wg2", "year_month_key").agg(F.count(F.lit(1)).alias("tickets"))
+    latest = g.select(F.max("year_month_key").over(_one_group()).alias("_latest"), "*")
+    in_month = latest.where(F.col("year_month_key") == F.col("_latest")).drop("_latest")
+    order = [F.col("tickets").desc(), "badge", "officer_display_name", "wg2"]
+    top = in_month.orderBy(*order).limit(k)
     return top.select(
-        F.row_number().over(Window.orderBy(F.col("tickets").desc(), "badge", "officer_display_name", "wg2")).cast("int").alias("rank"),
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "badge", "officer_display_name", "wg2", "year_month_key", "tickets",
     )
 
