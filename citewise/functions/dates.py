@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,18 +13,28 @@ from citewise.functions.text import clean, col_of
 TICKET_DATE_FORMATS = ("MM/dd/yyyy", "yyyy-MM-dd", "MM-dd-yyyy", "MM/dd/yy")
 
 
+def shape(fmt: str) -> str:
+    """Regex of the text a date pattern can parse: pattern letters are digits, the rest literal."""
+    return "^" + "".join(r"[0-9]" if ch in "yMd" else re.escape(ch) for ch in fmt) + "$"
+
+
+def _attempts(v: Column, formats: tuple[str, ...]) -> list[tuple[str, Column]]:
+    # The shape test is cheap; only text of the right shape reaches the parser.
+    return [(f, F.when(v.rlike(shape(f)), F.try_to_date(v, f))) for f in formats]
+
+
 def parse_date(c: str | Column, formats: tuple[str, ...] = TICKET_DATE_FORMATS) -> Column:
     """First format that parses the stripped text as a valid calendar date, else null."""
     v = clean(c)
-    return F.coalesce(*[F.try_to_date(v, f) for f in formats])
+    return F.coalesce(*[d for _, d in _attempts(v, formats)])
 
 
 def matched_format(c: str | Column, formats: tuple[str, ...] = TICKET_DATE_FORMATS) -> Column:
     """The text of the first format that parses the value, else null."""
     v = clean(c)
     out = F.lit(None).cast("string")
-    for f in reversed(formats):
-        out = F.when(F.try_to_date(v, f).isNotNull(), F.lit(f)).otherwise(out)
+    for f, d in reversed(_attempts(v, formats)):
+        out = F.when(d.isNotNull(), F.lit(f)).otherwise(out)
     return out
 
 

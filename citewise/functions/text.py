@@ -10,9 +10,13 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The white-space characters stripped from text ends (plain ``trim`` only drops spaces).
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def strip(c: str | Column) -> Column:
-    """Remove leading and trailing white space of any kind (``trim`` only drops spaces)."""
-    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (space, tab, line breaks, form feed, vertical tab)."""
+    return F.trim(col_of(c), F.lit(WHITESPACE))
 
 
 def clean(c: str | Column) -> Column:

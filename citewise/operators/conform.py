@@ -37,18 +37,19 @@ def tickets(exports: DataFrame) -> DataFrame:
         text.clean("officer_middle_initial"),
     )
     issue = dates.parse_date("violation_date")
-    return exports.select(
+    parsed = exports.select("*", issue.alias("issue_date"))
+    # The month key reads the parsed column, so the text is parsed once per row.
+    return parsed.select(
         "*",
         text.clean("ticket_number").alias("_ticket_number"),
         badges.export_badge("officer_id").alias("badge"),
         F.nullif(name, F.lit("")).alias("officer_name_raw"),
-        issue.alias("issue_date"),
         text.clean("statute").alias("violation_number"),
         text.clean("violation_description").alias("_violation_description"),
         case_code_type("case_type_code").alias("type"),
         text.upper_clean("case_status_code").alias("status"),
         fine_amount("penalty").alias("fine_amount"),
-        dates.month_key(issue).alias("year_month_key"),
+        dates.month_key("issue_date").alias("year_month_key"),
         F.lit(1).cast("bigint").alias("ticket_count"),
     ).withColumnsRenamed(
         {"ticket_number": "raw_ticket_number", "violation_description": "raw_violation_description"}

@@ -23,10 +23,19 @@ HEADER_STARTS = ["OFFICER", "TICKET", "ISSUE DATE"]
 
 
 def _header_like(cell: F.Column) -> F.Column:
-    t = F.upper(text.strip(F.regexp_replace(cell, r"\r\n|\r|\n", " ")))
+    """A cell starting OFFICER, TICKET or ISSUE DATE, line breaks read as spaces.
+
+    Cheap prefix tests run first; the line-break rewrite only touches cells that
+    already start with the first word of a multi-word header.
+    """
+    t = F.upper(text.strip(cell))
     out = F.lit(False)
     for s in HEADER_STARTS:
-        out = out | t.startswith(s)
+        head = s.split(" ")[0]
+        if head == s:
+            out = out | t.startswith(s)
+        else:
+            out = out | (t.startswith(head) & F.regexp_replace(t, r"\r\n|\r|\n", " ").startswith(s))
     return F.coalesce(out, F.lit(False))
 
 
