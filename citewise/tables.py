@@ -34,17 +34,30 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
 
 
+_SIZE_CHECKS: dict[tuple[str, int, int], bool] = {}
+
+
 def small_side(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Broadcast ``df`` only when its row count is proven to be within the limit.
 
     Dimension tables (roster, rules, per-file or per-month summaries) are small
-    but their size is data, not a promise, so it is checked. Beyond the limit the
-    plain frame is returned and Spark plans a shuffle join, with adaptive skew
-    handling for hot keys.
+    but their size is data, not a promise, so it is checked: counting stops one
+    row past the limit. Beyond the limit the plain frame is returned and Spark
+    plans a shuffle join, with adaptive skew handling for hot keys. A verdict is
+    remembered per session and plan; ``forget_size_checks`` clears it after the
+    inputs change.
     """
     limit = broadcast_limit(df.sparkSession) if max_rows is None else max_rows
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), limit)
+    fits = _SIZE_CHECKS.get(key)
+    if fits is None:
+        fits = df.limit(limit + 1).count() <= limit
+        _SIZE_CHECKS[key] = fits
+    return F.broadcast(df) if fits else df
+
+
+def forget_size_checks() -> None:
+    _SIZE_CHECKS.clear()
 
 
 def stable(df: DataFrame) -> DataFrame:
