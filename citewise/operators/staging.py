@@ -38,6 +38,63 @@ def resolve_columns(df: DataFrame, aliases: dict[str, list[str]], keywords: dict
     return df.withColumnsRenamed(renames)
 
 
+def resolve_header_names(headers: DataFrame, aliases: dict[str, list[str]], keywords: dict[str, list[str]] | None = None,
+                         file_col: str = "report_file", names_col: str = "_names") -> DataFrame:
+    """Per file, the header that fills each canonical column: one row per (file, column).
+
+    ``headers`` holds one row per file with its header names as an array. The
+    rule is the one of ``resolve_columns``, evaluated per row with array
+    functions so files of different layouts resolve in one distributed pass:
+    targets in order take the first alias present (case and outer space
+    ignored), then targets still open take the first header containing one of
+    their keywords; a header serves one target only. Columns no header fills
+    have a null position.
+    """
+    up = F.transform(names_col, lambda n: F.upper(text.strip(n)))
+    idx = F.sequence(F.lit(1), F.greatest(F.size(up), F.lit(1)))
+    kw = keywords or {}
+    order = list(aliases) + [k for k in kw if k not in aliases]
+
+    def words(values: list[str]) -> Column:
+        return F.array(*[F.lit(v.upper().strip()) for v in values]).cast("array<string>")
+
+    targets = F.array(*[
+        F.struct(F.lit(t).alias("column"), words(aliases.get(t, [])).alias("aliases"), words(kw.get(t, [])).alias("words"))
+        for t in order
+    ])
+    empty = F.array().cast("array<struct<column:string,position:int,method:string>>")
+
+    def by_alias(acc, tgt):
+        taken = F.transform(acc, lambda e: e["position"])
+        hits = F.transform(tgt["aliases"], lambda a: F.array_position(up, a).cast("int"))
+        pos = F.get(F.filter(hits, lambda h: (h > 0) & ~F.coalesce(F.array_contains(taken, h), F.lit(False))), 0)
+        return F.array_append(acc, F.struct(tgt["column"].alias("column"), pos.alias("position"),
+                                            F.when(pos.isNotNull(), F.lit("alias")).alias("method")))
+
+    def by_keyword(acc, i):
+        taken = F.transform(acc, lambda e: e["position"])
+        cur = F.get(acc, i)
+        wanted = F.get(targets, i)["words"]
+
+        def fits(h):
+            name = F.get(up, h - 1)
+            hit = F.exists(wanted, lambda w: name.contains(w))
+            return F.coalesce(hit, F.lit(False)) & ~F.coalesce(F.array_contains(taken, h), F.lit(False))
+
+        pos = F.get(F.filter(idx, fits), 0)
+        fill = cur["position"].isNull() & pos.isNotNull()
+        return F.transform(acc, lambda e, j: F.when((j == i) & fill, F.struct(
+            e["column"].alias("column"), pos.alias("position"), F.lit("keyword").alias("method"))).otherwise(e))
+
+    aliased = F.aggregate(targets, empty, by_alias)
+    resolved = F.aggregate(F.sequence(F.lit(0), F.lit(len(order) - 1)), aliased, by_keyword)
+    return headers.select(file_col, names_col, F.inline(resolved)).select(
+        file_col, "column", "position",
+        F.when(F.col("position").isNotNull(), F.get(F.col(names_col), F.col("position") - 1)).alias("header"),
+        "method",
+    )
+
+
 def first_filled_column(df: DataFrame, candidates: list[str]) -> str | None:
     """The first candidate column holding any non-null value (one aggregate pass)."""
     present = [c for c in candidates if c in df.columns]
@@ -118,33 +175,50 @@ def drop_report_footers(rows: DataFrame, badge: str = "badge_raw", name: str = "
 HEADER_WORDS = ["OFFICER", "TICKET", "ISSUE DATE"]
 
 
-def promote_header(cells: DataFrame, file_col: str = "report_file", words: list[str] | None = None) -> DataFrame:
-    """Rows below each file's header as maps from header name to cell.
+def _no_breaks(c: Column) -> Column:
+    return text.strip(F.regexp_replace(c, r"\r\n|\r|\n", " "))
+
+
+def file_headers(cells: DataFrame, file_col: str = "report_file", words: list[str] | None = None) -> DataFrame:
+    """Per file: its header row ``_h`` and header names ``_names``.
 
     The header is the first row with a cell starting with one of ``words`` (line
-    breaks read as spaces), else row 0. Header names are cleaned of line breaks;
-    a repeated name keeps its first position.
+    breaks read as spaces), else row 0. Names lose their line breaks, and the
+    blank headers beside the officer column become BADGE (before) and ORI
+    (after). One aggregation with a partial step per task finds both the row
+    and its cells, so the sheet rows are read once for it.
     """
     ws = words or HEADER_WORDS
 
     def headerish(c):
-        v = F.upper(text.strip(F.regexp_replace(c, r"\r\n|\r|\n", " ")))
+        v = F.upper(_no_breaks(c))
         out = F.lit(False)
         for w in ws:
             out = out | v.startswith(w)
         return F.coalesce(out, F.lit(False))
 
-    found = cells.where(F.exists("cells", headerish)).groupBy(file_col).agg(F.min("row_no").alias("_h"))
-    files = cells.select(file_col).distinct()
-    heads = files.join(found, file_col, "left").select(file_col, F.coalesce("_h", F.lit(0)).alias("_h"))
-    with_head = cells.join(small_side(heads), file_col)
-    cleaned = F.transform("cells", lambda c: text.strip(F.regexp_replace(c, r"\r\n|\r|\n", " ")))
-    # The blank headers beside the officer column hold the badge (before) and ORI (after).
+    marked = F.when(F.exists("cells", headerish), F.col("row_no"))
+    heads = cells.groupBy(file_col).agg(
+        F.min(marked).alias("_found"),
+        F.min_by("cells", marked).alias("_found_cells"),
+        F.min_by("cells", F.when(F.col("row_no") == 0, F.lit(0))).alias("_first_cells"),
+    )
+    cleaned = F.transform(
+        F.when(F.col("_found").isNotNull(), F.col("_found_cells")).otherwise(F.col("_first_cells")), _no_breaks
+    )
     widened = F.transform(cleaned, lambda c, i: F.when(
         (c == "") & (F.get(cleaned, i + 1) == "OFFICER NAME"), F.lit("BADGE")
     ).when((c == "") & (i > 0) & (F.get(cleaned, i - 1) == "OFFICER NAME"), F.lit("ORI")).otherwise(c))
-    names = with_head.where(F.col("row_no") == F.col("_h")).select(file_col, widened.alias("_names"))
-    body = with_head.where(F.col("row_no") > F.col("_h")).join(small_side(names), file_col)
+    return heads.select(file_col, F.coalesce("_found", F.lit(0)).alias("_h"), widened.alias("_names"))
+
+
+def promote_header(cells: DataFrame, file_col: str = "report_file", words: list[str] | None = None) -> DataFrame:
+    """Rows below each file's header (see ``file_headers``) as maps from header name to cell.
+
+    A repeated header name keeps its first position.
+    """
+    heads = file_headers(cells, file_col, words)
+    body = cells.join(small_side(heads), file_col).where(F.col("row_no") > F.col("_h"))
     idx = F.sequence(F.lit(1), F.size("_names"))
     first_pos = F.filter(idx, lambda i: F.array_position("_names", F.get("_names", i - 1)) == i)
     keys = F.transform(first_pos, lambda i: F.coalesce(F.get("_names", i - 1), F.lit("")))
@@ -183,6 +257,21 @@ def conform_court(records: DataFrame) -> DataFrame:
     return records.select(*out)
 
 
+# Court columns by a word their header contains, for headers no name above matches.
+COURT_HEADER_WORDS = {
+    "badge_raw": ["BADGE"], "officer_name_raw": ["OFFICER"], "ori": ["ORI"], "ticket_number": ["TICKET"],
+    "issue_date": ["ISSUE"], "violation_number": ["VIOLATION", "STATUTE"], "type": ["TYPE"], "status": ["STATUS"],
+    "disposition_date": ["DISP"], "find_cd": ["FIND"], "payment_date": ["PAYMENT"],
+    "assessed_amount": ["ASSESSED"], "fine_amount": ["FINE"], "cost_amount": ["COST"], "misc_amount": ["MISC"],
+    "total_paid_amount": ["PAID"], "city_cost_amount": ["CITY"],
+}
+
+
+def court_column_sources(cells: DataFrame) -> DataFrame:
+    """Per court file and canonical column: the header that fills it, its position and how it was found."""
+    return resolve_header_names(file_headers(cells), COURT_HEADER_NAMES, COURT_HEADER_WORDS)
+
+
 HISTORICAL_NAME = "Historical Data (No Officer Info)"
 ROSTER_FIELDS = ["team", "wg1", "wg2", "wg3", "wg4", "wg5", "title", "roster_status"]
 
@@ -213,4 +302,4 @@ def clean_officer_name(raw: Column, title_case: bool = False) -> Column:
     if not title_case:
         return v
     parts = F.split(v, r"(?<=[^A-Z])|(?=[^A-Z])")
-    return F.array_join(F.transform(parts, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1000)))), "")
+    return F.array_join(F.transform(parts, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substr(p, F.lit(2))))), "")

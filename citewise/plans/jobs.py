@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citewise import tables as t
+from citewise.functions import text
 from citewise.operators import (
     classify, conform, court, history, metrics, overrides, quality, reconcile, reports, roster, roster_updates,
 )
@@ -597,3 +598,57 @@ def project_dfr_log(spark: SparkSession, path: str) -> DataFrame:
 
     staged = pipelines.staged_tickets(spark, path)
     return dfr.project_dfr_log(staged.where(dfr.is_dfr_row(staged)))
+
+
+def promote_header(spark: SparkSession, path: str) -> DataFrame:
+    """Court sheet rows below each file's header, as maps from header name to cell."""
+    from citewise.operators import staging
+
+    return staging.promote_header(inputs.court_cells(spark, path))
+
+
+def resolve_columns(spark: SparkSession, path: str) -> DataFrame:
+    """Which header of each court file fills each canonical column: by name first, else by a word it contains."""
+    from citewise.operators import staging
+
+    return staging.court_column_sources(inputs.court_cells(spark, path))
+
+
+def drop_report_footers(spark: SparkSession, path: str) -> DataFrame:
+    """Court rows below the header, read by position, without footer rows or repeated headers.
+
+    A footer has TOTAL or over 10 characters in the badge cell, 'Run Date' or
+    'PROG' in the name cell, or 'acs' in the ticket cell; null cells never make
+    a footer.
+    """
+    from citewise.operators import staging
+
+    cells = inputs.court_cells(spark, path)
+    heads = staging.file_headers(cells).select("report_file", "_h", F.col("_names").alias("_header"))
+    body = cells.join(t.small_side(heads), "report_file").where(F.col("row_no") > F.col("_h"))
+    cleaned = F.transform("cells", lambda c: text.strip(F.regexp_replace(c, r"\r\n|\r|\n", " ")))
+    repeated = F.coalesce(F.get(cleaned, 3) == F.get(F.col("_header"), 3), F.lit(False))
+    rows = body.where(~repeated).select(
+        "report_file", "row_no",
+        F.try_element_at("cells", F.lit(1)).alias("badge_raw"),
+        F.try_element_at("cells", F.lit(2)).alias("officer_name_raw"),
+        F.try_element_at("cells", F.lit(4)).alias("ticket_number"),
+    )
+    return staging.drop_report_footers(rows)
+
+
+def append_new_log_rows(spark: SparkSession, path: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Append the staged window's drone-patrol tickets to the patrol log; returns the rows appended.
+
+    The log is kept under the output root and starts as a copy of the given
+    patrol log. A ticket whose trimmed summons number is logged already is not
+    appended again, so a rerun appends nothing.
+    """
+    from citewise.operators import dfr
+    from citewise.plans import pipelines, publish
+
+    out = publish.output_root(spark)
+    log_dir = f"{out}/dfr_log"
+    publish.seed_once(t.read_table(spark, path, t.PATROL_LOG), log_dir)
+    staged = pipelines.staged_tickets(spark, path, run_ts=run_ts)
+    return publish.append_new_log_rows(dfr.project_dfr_log(staged.where(dfr.is_dfr_row(staged))), log_dir)

@@ -84,11 +84,7 @@ def stage_tickets(
     vpath = publish.publish_snapshot(fact, table_dir, publish.version_name(run_ts))
     published = spark.read.parquet(vpath)
     log_dir = f"{out}/patrol_log"
-    if publish.latest_pointer(spark, f"{out}/patrol_log_seed") is None:
-        t.read_table(spark, path, t.PATROL_LOG).write.mode("overwrite").parquet(log_dir)
-        spark.createDataFrame([("seed", log_dir)], "version string, path string").write.mode("overwrite").json(
-            f"{out}/patrol_log_seed/_latest"
-        )
+    publish.seed_once(t.read_table(spark, path, t.PATROL_LOG), log_dir)
     log_rows = dfr.project_dfr_log(published.where(dfr.is_dfr_row(published)))
     publish.append_new_log_rows(log_rows, log_dir)
     return published

@@ -93,8 +93,23 @@ def publish_month(df: DataFrame, table_dir: str, year_month_key: int) -> bool:
     return True
 
 
+def seed_once(df: DataFrame, log_dir: str) -> bool:
+    """Write ``df`` as the starting content of an append-only table unless it was seeded before.
+
+    A marker beside the table is written after the copy, so a run that dies
+    in between seeds again from scratch. Returns whether it wrote.
+    """
+    spark = df.sparkSession
+    marker = f"{log_dir}_seed"
+    if latest_pointer(spark, marker) is not None:
+        return False
+    df.write.mode("overwrite").parquet(log_dir)
+    _switch(spark, marker, "seed", log_dir)
+    return True
+
+
 def append_new_log_rows(new_rows: DataFrame, log_dir: str, key: str = "summons_number") -> DataFrame:
-    """Append rows whose trimmed key is not logged yet; returns the rows appended.
+    """Append rows whose trimmed key (null included) is not logged yet; returns the rows appended.
 
     A rerun appends nothing. Repeats inside one batch stay, as in the log's
     history. Assumes a single writer.
@@ -103,7 +118,8 @@ def append_new_log_rows(new_rows: DataFrame, log_dir: str, key: str = "summons_n
     k = F.regexp_replace(F.col(key), r"^\s+|\s+$", "")
     try:
         logged = spark.read.parquet(log_dir).select(k.alias("_k")).distinct()
-        fresh = new_rows.join(logged, k == F.col("_k"), "left_anti")
+        # Null-safe: a row without a key is logged once, like any other key.
+        fresh = new_rows.join(logged, k.eqNullSafe(F.col("_k")), "left_anti")
     except AnalysisException:
         fresh = new_rows
     # Fix the batch before writing, so the log it was compared with is not the one it extends.

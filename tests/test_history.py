@@ -96,3 +96,25 @@ def test_log_append_adds_nothing_on_rerun(spark, out_dir):
     assert publish.append_new_log_rows(again, log).count() == 1
     assert publish.append_new_log_rows(again, log).count() == 0
     assert spark.read.parquet(log).count() == 4
+
+
+def test_log_append_keeps_one_row_without_key(spark, out_dir):
+    rows = spark.createDataFrame([(None, 1), ("000001", 2)], "summons_number string, v int")
+    log = f"{out_dir}/log"
+    assert publish.append_new_log_rows(rows, log).count() == 2
+    assert publish.append_new_log_rows(rows, log).count() == 0
+
+
+def test_log_job_appends_once(spark, small, out_dir):
+    from citewise.plans import jobs
+
+    before = spark.conf.get("spark.citewise.outputRoot")
+    spark.conf.set("spark.citewise.outputRoot", out_dir)
+    try:
+        first = jobs.append_new_log_rows(spark, small).count()
+        assert first > 0
+        assert jobs.append_new_log_rows(spark, small).count() == 0
+        logged = spark.read.parquet(f"{out_dir}/dfr_log").count()
+        assert logged == spark.read.parquet(f"{small}/patrol_log.parquet").count() + first
+    finally:
+        spark.conf.set("spark.citewise.outputRoot", before)

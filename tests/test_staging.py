@@ -78,3 +78,71 @@ def test_reset_historical_attribution(spark):
     assert [(r.ticket_number, r.wg2, r.officer_display_name) for r in out] == [
         ("E1", "PATROL", "J. DOE"), ("H1", None, "Historical Data (No Officer Info)"),
     ]
+
+
+HEADER_SETS = [
+    ["Ticket Number", "Officer Id", "Written Warning Flag"],
+    [" ticket number ", "TICKET", "Officer Badge Id"],
+    ["Warning", "Officer", "Officer Id", "Ticket Number"],
+    ["Misc", "Nothing"],
+    [],
+]
+
+
+def test_header_names_resolve_per_file_like_frame_columns(spark):
+    """Each file's header resolves as a frame with those column names would."""
+    aliases = {"ticket_number": ["ticket number", "ticket"], "badge": ["officer id"]}
+    words = {"badge": ["badge"], "warning_flag": ["warning"]}
+    heads = spark.createDataFrame([(f"f{i}", h) for i, h in enumerate(HEADER_SETS)], "report_file string, _names array<string>")
+    got = {}
+    for r in staging.resolve_header_names(heads, aliases, words).collect():
+        if r.position is not None:
+            got.setdefault(r.report_file, {})[r.header] = r.column
+    for i, h in enumerate(HEADER_SETS):
+        if not h:
+            continue
+        frame = spark.createDataFrame([tuple(range(len(h)))], ", ".join(f"`c{j}` int" for j in range(len(h)))).toDF(*h)
+        renamed = staging.resolve_columns(frame, aliases, words).columns
+        want = {old: new for old, new in zip(h, renamed) if old != new}
+        assert got.get(f"f{i}", {}) == want, h
+
+
+def test_header_resolution_reports_method_and_position(spark):
+    heads = spark.createDataFrame([("f", ["TICKET", "Badge No.", ""])], "report_file string, _names array<string>")
+    rows = {r.column: (r.position, r.header, r.method) for r in staging.resolve_header_names(
+        heads, {"ticket_number": ["ticket number", "ticket"], "badge": ["badge number"], "ori": ["ori"]},
+        {"badge": ["badge"]},
+    ).collect()}
+    assert rows == {"ticket_number": (1, "TICKET", "alias"), "badge": (2, "Badge No.", "keyword"), "ori": (None, None, None)}
+
+
+def test_header_row_falls_back_to_first_row(spark):
+    # Made-up sheet rows: file a has a wrapped header on row 2, file b none at all.
+    cells = spark.createDataFrame(
+        [("a", 0, ["Report"]), ("a", 1, ["x"]), ("a", 2, ["", "OFFICER\nNAME", "", "TICKET"]), ("a", 3, ["1", "J", "0001", "T1"]),
+         ("b", 0, ["H1", "H1"]), ("b", 1, ["v1", "v2"])],
+        "report_file string, row_no int, cells array<string>",
+    )
+    heads = {r.report_file: (r._h, r._names) for r in staging.file_headers(cells).collect()}
+    assert heads == {"a": (2, ["BADGE", "OFFICER NAME", "ORI", "TICKET"]), "b": (0, ["H1", "H1"])}
+    records = {(r.report_file, r.row_no): r.record for r in staging.promote_header(cells).collect()}
+    assert records == {("a", 3): {"BADGE": "1", "OFFICER NAME": "J", "ORI": "0001", "TICKET": "T1"}, ("b", 1): {"H1": "v1"}}
+
+
+def test_court_columns_resolve_by_name_on_every_file(spark, small):
+    from citewise.plans import jobs
+
+    src = jobs.resolve_columns(spark, small)
+    files = inputs.court_cells(spark, small).select("report_file").distinct().count()
+    assert src.count() == files * len(staging.COURT_HEADER_NAMES)
+    assert src.where(F.col("position").isNull()).count() == 0
+
+
+def test_footer_job_drops_footers_and_repeated_headers(spark, small):
+    from citewise.plans import jobs
+
+    rows = jobs.drop_report_footers(spark, small)
+    assert rows.where(F.col("ticket_number") == "TICKET NUMBER").count() == 0
+    assert rows.where(F.col("badge_raw").contains("TOTAL") | F.col("officer_name_raw").contains("Run Date")).count() == 0
+    positional = court.read_court_report(inputs.court_cells(spark, small))
+    assert rows.count() == positional.count()
