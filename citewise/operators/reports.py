@@ -204,26 +204,37 @@ def run_summary(rows: DataFrame) -> DataFrame:
 
 
 def revenue_summary(court: DataFrame) -> DataFrame:
-    """Court revenue report in one row."""
-    per_badge = court.where(F.col("badge_raw").isNotNull()).groupBy("badge_raw").agg(F.count(F.lit(1)).alias("n"))
-    busiest = per_badge.agg(
-        F.min_by("badge_raw", F.struct(-F.col("n"), F.col("badge_raw"))).alias("most_active_badge"),
-        F.sum("n").alias("_with_badge"),
-        F.count(F.lit(1)).alias("_badges"),
-    )
-    totals = court.agg(
-        F.avg(F.col("total_paid_amount").cast("double")).alias("mean_revenue_per_ticket"),
-        F.max("total_paid_amount").alias("max_revenue_per_ticket"),
-        F.sum(F.when(F.col("status") == "ACTI", F.col("total_paid_amount"))).cast(MONEY).alias("active_revenue"),
-        F.count_if(F.col("ticket_number").isNull()).alias("missing_ticket_numbers"),
-        F.count_if(F.col("issue_date").isNull()).alias("missing_dates"),
-        F.count_if(F.col("total_paid_amount").isNull()).alias("missing_amounts"),
-    )
-    return busiest.crossJoin(totals).select(
-        "most_active_badge",
-        F.when(F.col("_badges") > 0, F.col("_with_badge") / F.col("_badges")).alias("mean_tickets_per_officer"),
-        "mean_revenue_per_ticket", "max_revenue_per_ticket", "active_revenue",
-        "missing_ticket_numbers", "missing_dates", "missing_amounts",
+    """Court revenue report in one row.
+
+    One aggregate per badge (null badge included) carries every partial sum
+    and count, with a partial step per task; the one-row report is a second,
+    global aggregate over those per-badge rows. The court rows are read once.
+    """
+    paid = F.col("total_paid_amount")
+    per_badge = court.groupBy("badge_raw").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(paid).alias("_paid_sum"),
+        F.count(paid).alias("_paid_n"),
+        F.max(paid).alias("_paid_max"),
+        F.sum(F.when(F.col("status") == "ACTI", paid)).alias("_active"),
+        F.count_if(F.col("ticket_number").isNull()).alias("_no_ticket"),
+        F.count_if(F.col("issue_date").isNull()).alias("_no_date"),
+        F.count_if(paid.isNull()).alias("_no_amount"),
+    )
+    badged = F.col("badge_raw").isNotNull()
+    with_badge = F.sum(F.when(badged, F.col("n")))
+    badges = F.count_if(badged)
+    paid_n = F.sum("_paid_n")
+    return per_badge.agg(
+        F.min_by(F.when(badged, F.col("badge_raw")), F.when(badged, F.struct(-F.col("n"), F.col("badge_raw"))))
+        .alias("most_active_badge"),
+        F.when(badges > 0, with_badge / badges).alias("mean_tickets_per_officer"),
+        F.when(paid_n > 0, F.sum("_paid_sum").cast("double") / paid_n).alias("mean_revenue_per_ticket"),
+        F.max("_paid_max").alias("max_revenue_per_ticket"),
+        F.sum("_active").cast(MONEY).alias("active_revenue"),
+        F.coalesce(F.sum("_no_ticket"), F.lit(0)).alias("missing_ticket_numbers"),
+        F.coalesce(F.sum("_no_date"), F.lit(0)).alias("missing_dates"),
+        F.coalesce(F.sum("_no_amount"), F.lit(0)).alias("missing_amounts"),
     )
 
 
