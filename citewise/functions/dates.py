@@ -18,14 +18,48 @@ def shape(fmt: str) -> str:
     return "^" + "".join(r"[0-9]" if ch in "yMd" else re.escape(ch) for ch in fmt) + "$"
 
 
+def _fixed_width(fmt: str) -> bool:
+    """A layout of digit fields yyyy or yy, MM and dd between separators that are not letters or digits."""
+    return (
+        fmt.count("M") == 2 and fmt.count("d") == 2 and fmt.count("y") in (2, 4)
+        and not re.search(r"[A-Za-z0-9]", re.sub("[yMd]", "", fmt))
+        and all(fmt.find(ch * fmt.count(ch)) >= 0 for ch in "yMd")
+    )
+
+
+def _to_iso(fmt: str) -> tuple[str, str]:
+    """Regex (anchored after a '#' mark) and replacement that rewrite text of ``fmt`` as yyyy-MM-dd."""
+    order = sorted("yMd", key=fmt.index)
+    pattern = re.escape(fmt)
+    for ch in "yMd":
+        pattern = pattern.replace(ch * fmt.count(ch), f"([0-9]{{{fmt.count(ch)}}})")
+    group = {ch: f"${order.index(ch) + 1}" for ch in "yMd"}
+    year = group["y"] if fmt.count("y") == 4 else "20" + group["y"]
+    return f"^#{pattern}$", f"{year}-{group['M']}-{group['d']}"
+
+
 def _attempts(v: Column, formats: tuple[str, ...]) -> list[tuple[str, Column]]:
     # The shape test is cheap; only text of the right shape reaches the parser.
     return [(f, F.when(v.rlike(shape(f)), F.try_to_date(v, f))) for f in formats]
 
 
 def parse_date(c: str | Column, formats: tuple[str, ...] = TICKET_DATE_FORMATS) -> Column:
-    """First format that parses the stripped text as a valid calendar date, else null."""
+    """First format that parses the stripped text as a valid calendar date, else null.
+
+    When every format is fixed-width and no two share a shape, the text is
+    marked with a leading '#', each layout's anchored pattern rewrites it as
+    yyyy-MM-dd (dropping the mark), and one strict parse reads the result;
+    text no layout matches keeps its mark and gives null. The value is then
+    referenced once, so a filter the optimizer copies the parse into stays
+    cheap. Other format lists try each format in turn behind its shape test.
+    """
     v = clean(c)
+    if all(_fixed_width(f) for f in formats) and len({shape(f) for f in formats}) == len(formats):
+        x = F.concat(F.lit("#"), v)
+        for f in formats:
+            pattern, iso = _to_iso(f)
+            x = F.regexp_replace(x, pattern, iso)
+        return F.try_to_date(x, "yyyy-MM-dd")
     return F.coalesce(*[d for _, d in _attempts(v, formats)])
 
 

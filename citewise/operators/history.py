@@ -94,11 +94,13 @@ def fill_missing_months(tix: DataFrame, aggregates: DataFrame) -> DataFrame:
 def filter_rolling_window(tix: DataFrame, as_of: str = "2026-01-15") -> DataFrame:
     """Tickets dated in the 13 whole months before as_of's month (half-open range).
 
-    The month-key predicate duplicates the date test so that a table partitioned
-    by month prunes partitions.
+    The test is one predicate on ``year_month_key``, which every frame here
+    derives from ``issue_date`` (0 when it is null), so it equals the date
+    range. A table partitioned by month prunes partitions with it, and the
+    optimizer copies the date parse into the scan filter only where the key
+    refers to it.
     """
-    keys = dates.window_month_keys(as_of)
-    return tix.where(dates.in_window("issue_date", as_of) & F.col("year_month_key").between(keys[0], keys[-1]))
+    return tix.where(F.col("year_month_key").isin(*dates.window_month_keys(as_of)))
 
 
 FILE_MONTH = r"^([0-9]{4})_([0-9]{2})_eticket_export"

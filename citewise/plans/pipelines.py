@@ -65,6 +65,8 @@ def staged_tickets(
     ruled = classify.role_rule(stamped)
     window_keys = months or dates.window_month_keys(as_of)
     agg = history.one_line_per_month_type(aggregates(spark, path)).where(F.col("year_month_key").isin(*window_keys))
+    # Month keys are yyyymm of a parsed date: at most 12 per calendar year (under 120,000 in all), so the
+    # broadcast is bounded by the calendar, and counting them first would cost a second scan of the fact.
     detail_months = F.broadcast(ruled.where(F.col("issue_date").isNotNull()).select("year_month_key").distinct())
     gaps = agg.join(detail_months, "year_month_key", "left_anti").drop("row_no").withColumns(
         {"etl_version": F.lit("HISTORICAL_SUMMARY"), "processing_timestamp": F.lit(run_ts).cast("timestamp"),
@@ -145,6 +147,7 @@ def stage_with_cutover(
     ruled = classify.role_rule(scored)
     pre_months = [k for k in dates.window_month_keys(as_of) if k < int(cutover[:4]) * 100 + int(cutover[5:7])]
     agg = history.one_line_per_month_type(aggregates(spark, path)).where(F.col("year_month_key").isin(*pre_months))
+    # Bounded by the calendar, as in staged_tickets.
     court_months = F.broadcast(old.select("year_month_key").distinct())
     gaps = agg.join(court_months, "year_month_key", "left_anti").drop("row_no").withColumn("data_source", F.lit("AGGREGATE"))
     result = ruled.drop("_source_rank").unionByName(gaps, allowMissingColumns=True)

@@ -109,3 +109,26 @@ def test_court_report_skips_banners_headers_and_footers(spark):
     assert short.assessed_amount == Decimal("1000.00") and short.fine_amount is None
     report = court.short_row_report(cells).collect()
     assert [(r.report_file, r.short_rows) for r in report] == [("court/2025_03_ATS.xlsx", 1)]
+
+
+def _date_texts():
+    # Made-up date texts: every layout with valid and invalid calendar parts, signs, marks and junk.
+    import itertools
+
+    years, months, days = ["0000", "1999", "2024", "2025", "2100"], ["00", "01", "02", "12", "13", "+1", "1 "], ["00", "01", "29", "30", "31", "-1"]
+    out = set()
+    for y, m, d in itertools.product(years, months, days):
+        out.update([f"{m}/{d}/{y}", f"{y}-{m}-{d}", f"{m}-{d}-{y}", f"{m}/{d}/{y[2:]}", f" {m}/{d}/{y}\t"])
+    out.update(["-2025-01-01", "12025-01-01", "#01/01/2025", "01/01/2025#", "1/2/2025", "2025-1-2", "N/A", "", None])
+    return sorted(out, key=str)
+
+
+def test_date_rewrite_equals_trying_each_format(spark):
+    """The one-parse rewrite gives what trying each format behind its shape test gives."""
+    from citewise.functions import dates
+    from citewise.functions.text import clean
+
+    df = spark.createDataFrame([(v,) for v in _date_texts()], "v string")
+    each = F.coalesce(*[d for _, d in dates._attempts(clean(F.col("v")), dates.TICKET_DATE_FORMATS)])
+    assert df.where(~each.eqNullSafe(dates.parse_date(F.col("v")))).count() == 0
+    assert df.where(dates.parse_date(F.col("v")).isNotNull()).count() > 100
