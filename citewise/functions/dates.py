@@ -48,7 +48,7 @@ def parse_date(c: str | Column, formats: tuple[str, ...] = TICKET_DATE_FORMATS)
 
     When every format is fixed-width and no two share a shape, the text is
     marked with a leading '#', each layout's anchored pattern rewrites it as
-    yyyy-MM-dd (dropping the mark), and one strict parse reads the result;
+    yyyy-MM-dd (dropping the mark), and one cast reads the result;
     text no layout matches keeps its mark and gives null. The value is then
     referenced once, so a filter the optimizer copies the parse into stays
     cheap. Other format lists try each format in turn behind its shape test.
@@ -59,7 +59,8 @@ def parse_date(c: str | Column, formats: tuple[str, ...] = TICKET_DATE_FORMATS)
         for f in formats:
             pattern, iso = _to_iso(f)
             x = F.regexp_replace(x, pattern, iso)
-        return F.try_to_date(x, "yyyy-MM-dd")
+        # The text is now exactly dddd-dd-dd or still marked, so the plain cast is as strict as a pattern.
+        return x.try_cast("date")
     return F.coalesce(*[d for _, d in _attempts(v, formats)])
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 from citewise.functions import dates, text
 from citewise.functions.badges import pad_to
 from citewise.functions.sequence import with_sequence
-from citewise.tables import small_side
 
 # Statute stamped on aggregate rows, per type.
 AGGREGATE_STATUTE = {"M": "39:4-85", "P": "175-10", "C": "MUNICIPAL"}
@@ -81,10 +80,12 @@ def fill_missing_months(tix: DataFrame, aggregates: DataFrame) -> DataFrame:
     """Ticket detail plus one weighted aggregate row per type for months without detail.
 
     Detail beats aggregate: a month with any dated ticket takes no aggregate rows,
-    so no month is counted twice. The month list is a small distinct aggregate.
+    so no month is counted twice. The month list is a small distinct aggregate, bounded by the calendar.
     """
     detail = detail_rows(tix)
-    months = small_side(detail.select("year_month_key").distinct())
+    # Month keys are yyyymm of parsed dates: at most 12 per calendar year, a bound that needs no
+    # counting (a count would scan the fact once more).
+    months = F.broadcast(detail.select("year_month_key").distinct())
     fill = one_line_per_month_type(aggregates).join(months, "year_month_key", "left_anti")
     return detail.select(*FACT_COLUMNS).unionByName(
         fill.select(*[c if c != "badge" else F.lit(None).cast("string").alias("badge") for c in FACT_COLUMNS])

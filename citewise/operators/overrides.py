@@ -32,9 +32,25 @@ def _rules_by_badge(rules: DataFrame, fields: list[str]) -> DataFrame:
     return keyed.groupBy("_rule_badge").agg(F.array_sort(F.collect_list("rule")).alias("_rules"))
 
 
-def _first_value(applicable: F.Column, field: str) -> F.Column:
-    hits = F.filter(applicable, lambda r: r[field].isNotNull())
-    return F.try_element_at(hits, F.lit(1))[field]
+def _first_values(rules: F.Column, applies, fields: list[str]) -> F.Column:
+    """Struct of, per field, the value of the first applicable rule that sets it.
+
+    One pass over the badge's sorted rules; rows of badges without rules skip it.
+    """
+    init = F.struct(*[F.lit(None).cast("string").alias(f) for f in fields])
+
+    def take(acc, r):
+        return F.when(applies(r), F.struct(*[F.coalesce(acc[f], r[f]).alias(f) for f in fields])).otherwise(acc)
+
+    return F.when(rules.isNotNull(), F.aggregate(rules, init, take))
+
+
+def _condition_value(name: F.Column) -> F.Column:
+    """Upper-cased value of the ticket column a rule names; an unknown name fails the job."""
+    out = F.when(name.isNull(), F.lit(None).cast("string"))
+    for c in CONDITION_COLUMNS:
+        out = out.when(name == c, F.upper(F.col(c)))
+    return out.otherwise(F.raise_error(F.concat(F.lit("override rule names an unknown column: "), name)))
 
 
 def apply_static_overrides(attributed: DataFrame, rules: DataFrame) -> DataFrame:
@@ -46,28 +62,23 @@ def apply_static_overrides(attributed: DataFrame, rules: DataFrame) -> DataFrame
     """
     per_badge = _rules_by_badge(rules, ["condition_column", "condition_contains", "display_name", "wg2"])
     j = attributed.join(small_side(per_badge), attributed["badge"] == per_badge["_rule_badge"], "left")
-    cols = F.create_map(*[x for c in CONDITION_COLUMNS for x in (F.lit(c), F.upper(F.col(c)))])
 
     def applies(r):
-        name = F.lower(text.strip(r["condition_column"]))
-        known = F.array_contains(F.array(*[F.lit(c) for c in CONDITION_COLUMNS]), name)
-        value = F.when(name.isNull(), F.lit(None)).when(known, F.element_at(cols, name)).otherwise(
-            F.raise_error(F.concat(F.lit("override rule names an unknown column: "), r["condition_column"]))
-        )
+        value = _condition_value(F.lower(text.strip(r["condition_column"])))
         return r["condition_column"].isNull() | F.coalesce(
             value.contains(F.upper(r["condition_contains"])), F.lit(False)
         )
 
-    applicable = F.filter(F.coalesce(F.col("_rules"), F.array()), applies)
-    name = _first_value(applicable, "display_name")
-    wg2 = _first_value(applicable, "wg2")
-    return j.withColumns(
+    hit = j.withColumn("_hit", _first_values(F.col("_rules"), applies, ["display_name", "wg2"]))
+    return hit.withColumns(
         {
-            "static_rule_applied": name.isNotNull() | wg2.isNotNull(),
-            "officer_display_name": F.coalesce(name, F.col("officer_display_name")),
-            "wg2": F.coalesce(wg2, F.col("wg2")),
+            "static_rule_applied": F.coalesce(
+                F.col("_hit.display_name").isNotNull() | F.col("_hit.wg2").isNotNull(), F.lit(False)
+            ),
+            "officer_display_name": F.coalesce(F.col("_hit.display_name"), F.col("officer_display_name")),
+            "wg2": F.coalesce(F.col("_hit.wg2"), F.col("wg2")),
         }
-    ).drop("_rule_badge", "_rules")
+    ).drop("_rule_badge", "_rules", "_hit")
 
 
 def apply_dated_overrides(tix: DataFrame, windows: DataFrame) -> DataFrame:
@@ -81,19 +92,20 @@ def apply_dated_overrides(tix: DataFrame, windows: DataFrame) -> DataFrame:
     per_badge = _rules_by_badge(windows, ["date_start", "date_end", "display_name", "wg2", "reason"])
     j = tix.join(small_side(per_badge), tix["badge"] == per_badge["_rule_badge"], "left")
     d = F.col("issue_date")
-    applicable = F.filter(
-        F.coalesce(F.col("_rules"), F.array()),
-        lambda r: d.isNotNull() & (r["date_start"] <= d) & (r["date_end"].isNull() | (d <= r["date_end"])),
-    )
-    name = _first_value(applicable, "display_name")
-    wg2 = _first_value(applicable, "wg2")
-    return j.withColumns(
+
+    def applies(r):
+        return F.coalesce(d.isNotNull() & (r["date_start"] <= d) & (r["date_end"].isNull() | (d <= r["date_end"])), F.lit(False))
+
+    hit = j.withColumn("_hit", _first_values(F.col("_rules"), applies, ["display_name", "wg2"]))
+    return hit.withColumns(
         {
-            "dated_rule_applied": name.isNotNull() | wg2.isNotNull(),
-            "officer_display_name": F.coalesce(name, F.col("officer_display_name")),
-            "wg2": F.coalesce(wg2, F.col("wg2")),
+            "dated_rule_applied": F.coalesce(
+                F.col("_hit.display_name").isNotNull() | F.col("_hit.wg2").isNotNull(), F.lit(False)
+            ),
+            "officer_display_name": F.coalesce(F.col("_hit.display_name"), F.col("officer_display_name")),
+            "wg2": F.coalesce(F.col("_hit.wg2"), F.col("wg2")),
         }
-    ).drop("_rule_badge", "_rules")
+    ).drop("_rule_badge", "_rules", "_hit")
 
 
 OPEN_END = "2099-12-31"
