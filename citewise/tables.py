@@ -25,9 +25,57 @@ BROADCAST_ROWS_CONF = "spark.citewise.broadcastMaxRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
+# Column names and types of the input tables. Reading with a declared schema skips
+# the footer-reading job of schema inference, and a file whose types drifted
+# fails at the scan instead of somewhere downstream.
+TABLE_SCHEMAS = {
+    TICKET_EXPORTS: (
+        "source_file string, file_row int, ticket_number string, officer_id string, officer_last_name string, "
+        "officer_first_name string, officer_middle_initial string, violation_date string, charge_time string, "
+        "statute string, violation_description string, case_type_code string, case_status_code string, "
+        "offense_street_name string, warning_flag string, penalty string, court_date string, make_description string, "
+        "model_year string, plate string, plate_state string, parking_note string, jurisdiction_code string, "
+        "loaded_at timestamp_ntz"
+    ),
+    COURT_REPORT_CELLS: "report_file string, row_no int, cells array<string>",
+    MONTHLY_TOTALS: "summary_file string, row_no int, type_label string, ticket_count bigint, month_label string",
+    ROSTER: (
+        "ref_number bigint, title string, first_name string, last_name string, badge_number string, "
+        "padded_badge_number string, team string, wg1 string, wg2 string, wg3 string, wg4 string, wg5 string, "
+        "poss_contract_type string, standard_name string, proposed_display string, conflict_resolution string, "
+        "special_notes string, rank string, status string, inactive_reason string"
+    ),
+    STATIC_OVERRIDES: (
+        "rule_id bigint, badge string, condition_column string, condition_contains string, display_name string, "
+        "wg2 string, priority int"
+    ),
+    DATED_OVERRIDES: (
+        "rule_id bigint, badge string, date_start date, date_end date, wg2 string, display_name string, "
+        "reason string, priority int"
+    ),
+    ROSTER_SUBMISSIONS: (
+        "submission_id bigint, current_badge string, proposed_standard_name string, proposed_display string, "
+        "conflict_resolution string, special_notes string"
+    ),
+    ROSTER_CONFLICTS: (
+        "conflict_id bigint, badge string, proposed_resolution string, resolution_method string, "
+        "conflict_family string, personnel_count int"
+    ),
+    PATROL_LOG: (
+        "log_id bigint, log_date date, log_time string, summons_number string, location string, statute string, "
+        "dfr_operator string, issuing_officer string, summons_status string, dfr_unit_id string, oca string, "
+        "notes string, violation_type string, fine_amount decimal(18,2)"
+    ),
+    METRIC_CELLS: "cell_id bigint, sheet string, tracked_item string, month_label string, value_text string",
+}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Read table ``name`` stored as ``<root>/<name>.parquet``, with its declared schema when it has one."""
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def broadcast_limit(spark: SparkSession) -> int:
