@@ -39,3 +39,64 @@ def test_name_scoring_uses_arrow_batches(spark, small):
 
 def test_enrichment_keeps_row_count(spark, small):
     assert inputs.enriched(spark, small).count() == inputs.exports(spark, small).count()
+
+
+def _path_to_scan(df, table: str) -> list[str]:
+    """Operator names from the root of the physical plan down to the scan of ``table``."""
+    node = df._jdf.queryExecution().executedPlan()
+    if node.nodeName() == "AdaptiveSparkPlan":
+        node = node.executedPlan()
+
+    def walk(n, above):
+        names = above + [n.nodeName()]
+        kids = n.children()
+        if kids.size() == 0:
+            return names if table in n.simpleString(10000) else None
+        for i in range(kids.size()):
+            found = walk(kids.apply(i), names)
+            if found:
+                return found
+        return None
+
+    return walk(node, [])
+
+
+def test_attribution_never_shuffles_the_fact(spark, small):
+    """A badge holding a third of all tickets cannot pile up in one task: rules and roster are broadcast,
+    so nothing between the ticket scan and the result moves the tickets."""
+    for name in ["apply_static_overrides", "apply_dated_overrides", "enrich_with_roster"]:
+        path = _path_to_scan(getattr(jobs, name)(spark, small), "ticket_exports.parquet")
+        assert path and path[-1].startswith("Scan"), (name, path)
+        assert "BroadcastHashJoin" in path, (name, path)
+        assert not [op for op in path if op.startswith(("Exchange", "SortMergeJoin", "Window"))], (name, path)
+
+
+def test_per_badge_counts_combine_before_the_shuffle(spark, small):
+    plan = _plan(jobs.badge_type_counts(spark, small))
+    assert "partial_count" in plan
+
+
+def test_date_parse_stays_cheap_in_pushed_filters(spark, small):
+    """The scan filter of the rolling window holds no pattern-parser calls for the violation date."""
+    plan = _plan(jobs.filter_rolling_window(spark, small))
+    assert "try_to_date" not in plan and "gettimestamp" not in plan
+
+
+def test_hot_badge_keeps_every_ticket(spark):
+    from pyspark.sql import functions as F
+
+    from citewise.operators import conform, overrides, roster
+    from tests.rows import export_row, exports, roster as roster_frame, roster_row
+
+    # Made-up rows: badge 0417 holds 1,200 of 3,000 tickets.
+    rows = [export_row(file_row=i + 2, ticket_number=f"E{i:05d}", officer_id="417" if i % 5 < 2 else str(100 + i % 40),
+                       violation_date="12/15/2025", case_type_code="M") for i in range(3000)]
+    tix = conform.tickets(exports(spark, rows))
+    dim = roster.load_roster(roster_frame(spark, [roster_row(1, "0417", last="HOT"), roster_row(2, "0101", last="COLD")]))
+    windows = spark.createDataFrame(
+        [(1, "0417", None, None, "TRAFFIC BUREAU", None, "detail", 1)],
+        "rule_id bigint, badge string, date_start date, date_end date, wg2 string, display_name string, reason string, priority int",
+    ).withColumn("date_start", F.lit("2025-12-01").cast("date"))
+    out = overrides.apply_dated_overrides(roster.enrich(tix, dim), windows)
+    assert out.count() == 3000
+    assert out.where((F.col("badge") == "0417") & (F.col("wg2") == "TRAFFIC BUREAU")).count() == 1200
