@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citewise.tables import small_side
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -35,7 +34,8 @@ def with_sequence(df: DataFrame, order: list[Column], name: str = "seq", partiti
             F.lit(0),
         ).alias("_off"),
     )
-    out = ranged.join(small_side(offsets), "_pid").withColumn(
+    # One row per range partition: at most n rows, a bound set here, so no count is needed to broadcast it.
+    out = ranged.join(F.broadcast(offsets), "_pid").withColumn(
         name, (F.col("_off") + F.col("_pos") + 1).cast("bigint")
     )
     return out.drop("_pid", "_pos", "_off")
