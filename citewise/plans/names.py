@@ -60,7 +60,9 @@ def fuzzy_fallback_join(tickets: DataFrame, roster_lines: DataFrame, min_score:
 
     Candidate pairs come from an equi-join on blocking keys that every pair
     scoring at least ``min_score`` shares (see ``blocking_keys``), so no pair that
-    could match is missed and no cross product is formed. Distinct names are
+    could match is missed and no cross product is formed: each distinct missed
+    name is paired only with roster lines, at most once per line after the
+    distinct, so candidates grow linearly with distinct names. Distinct names are
     scored once; the best line per name (highest score, then smallest
     ref_number) joins back. Adds ``fuzzy_ref_number``, ``fuzzy_display_name`` and
     ``fuzzy_score`` (null when nothing reaches the threshold).
@@ -74,7 +76,9 @@ def fuzzy_fallback_join(tickets: DataFrame, roster_lines: DataFrame, min_score:
     ).where(F.col("_rname").isNotNull())
     mk = misses.select("_name", F.explode(_keys_udf("_name")).alias("_key"))
     rk = lines.select("ref_number", "_rname", "_rdisplay", F.explode(_keys_udf("_rname")).alias("_key"))
-    pairs = mk.join(rk, "_key").select("_name", "_rname").distinct()
+    # The roster side (a dimension: a few keys per line) is broadcast behind its size check, so a common
+    # bigram never gathers the missed names in one task; each name meets at most every roster line once.
+    pairs = mk.join(small_side(rk), "_key").select("_name", "_rname").distinct()
     scores = pairs.withColumn("_score", token_set_score("_name", "_rname")).where(F.col("_score") >= min_score)
     best_line = scores.join(lines, "_rname")
     best = best_line.groupBy("_name").agg(
