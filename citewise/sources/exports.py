@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citewise.sources.layout import EXPORT_HEADERS
-from citewise.tables import small_side
+from citewise.tables import bounded_side
 
 BOM = "﻿"
 
@@ -37,6 +37,17 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return text.withColumn("_mid", F.monotonically_increasing_id())
 
 
+def _listing_bounds(text: DataFrame) -> tuple[int, int]:
+    """Upper bounds on the per-file and per-block summaries of a text scan, known from planning alone.
+
+    Every block but a file's last is a full-size split and fills a scan
+    partition by itself, so blocks <= partitions + files. Counting files and
+    partitions lists the files; no content is read.
+    """
+    files = len(text.inputFiles())
+    return files, text.rdd.getNumPartitions() + files
+
+
 def _fields(value, sep: str) -> F.Column:
     """Fields of one CSV line: split on delimiters outside quotes, then unquoted.
 
@@ -72,7 +83,8 @@ def read_exports(spark: SparkSession, folder: str, root: str | None = None) -> D
         "_names",
         F.when(F.col("_sep") == ";", _fields(F.col("_header"), ";")).otherwise(_fields(F.col("_header"), ",")),
     ).withColumn("_width", F.size("_names"))
-    j = lines.join(small_side(blocks), ["path", "blk"]).join(small_side(heads), "path")
+    files, splits = _listing_bounds(lines)
+    j = lines.join(bounded_side(blocks, splits), ["path", "blk"]).join(bounded_side(heads, files), "path")
     line_no = F.col("_before") + (F.col("_mid") - F.col("_first")) + 1
     # Blank lines count for numbering but hold no row.
     body = j.withColumn("file_row", line_no.cast("int")).where((F.col("file_row") > 1) & (F.col("value") != ""))

@@ -104,6 +104,12 @@ def small_side(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if fits else df
 
 
+def bounded_side(df: DataFrame, row_bound: int) -> DataFrame:
+    """Broadcast ``df`` when ``row_bound``, an upper bound on its rows known without reading it
+    (file counts, split counts, partition counts), is within the limit; else leave the join to Spark."""
+    return F.broadcast(df) if row_bound <= broadcast_limit(df.sparkSession) else df
+
+
 def forget_size_checks() -> None:
     _SIZE_CHECKS.clear()
 
