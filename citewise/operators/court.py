@@ -49,7 +49,8 @@ def header_rows(cells: DataFrame) -> DataFrame:
 
 
 def _data_rows(cells: DataFrame) -> DataFrame:
-    head = small_side(header_rows(cells))
+    # One header row per report file, so the distinct file names bound it (one narrow column to count).
+    head = small_side(header_rows(cells), proved_by=cells.select("report_file").distinct())
     j = cells.join(head, "report_file")
     first = F.try_element_at("cells", F.lit(1))
     second = F.try_element_at("cells", F.lit(2))

@@ -218,7 +218,10 @@ def promote_header(cells: DataFrame, file_col: str = "report_file", words: list[
     A repeated header name keeps its first position.
     """
     heads = file_headers(cells, file_col, words)
-    body = cells.join(small_side(heads), file_col).where(F.col("row_no") > F.col("_h"))
+    # One header per file: the distinct file names bound it (one narrow column to count).
+    body = cells.join(small_side(heads, proved_by=cells.select(file_col).distinct()), file_col).where(
+        F.col("row_no") > F.col("_h")
+    )
     idx = F.sequence(F.lit(1), F.size("_names"))
     first_pos = F.filter(idx, lambda i: F.array_position("_names", F.get("_names", i - 1)) == i)
     keys = F.transform(first_pos, lambda i: F.coalesce(F.get("_names", i - 1), F.lit("")))

@@ -625,7 +625,8 @@ def drop_report_footers(spark: SparkSession, path: str) -> DataFrame:
 
     cells = inputs.court_cells(spark, path)
     heads = staging.file_headers(cells).select("report_file", "_h", F.col("_names").alias("_header"))
-    body = cells.join(t.small_side(heads), "report_file").where(F.col("row_no") > F.col("_h"))
+    bound = cells.select("report_file").distinct()
+    body = cells.join(t.small_side(heads, proved_by=bound), "report_file").where(F.col("row_no") > F.col("_h"))
     cleaned = F.transform("cells", lambda c: text.strip(F.regexp_replace(c, r"\r\n|\r|\n", " ")))
     repeated = F.coalesce(F.get(cleaned, 3) == F.get(F.col("_header"), 3), F.lit(False))
     rows = body.where(~repeated).select(

@@ -85,21 +85,24 @@ def broadcast_limit(spark: SparkSession) -> int:
 _SIZE_CHECKS: dict[tuple[str, int, int], bool] = {}
 
 
-def small_side(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+def small_side(df: DataFrame, max_rows: int | None = None, proved_by: DataFrame | None = None) -> DataFrame:
     """Broadcast ``df`` only when its row count is proven to be within the limit.
 
     Dimension tables (roster, rules, per-file or per-month summaries) are small
     but their size is data, not a promise, so it is checked: counting stops one
     row past the limit. Beyond the limit the plain frame is returned and Spark
-    plans a shuffle join, with adaptive skew handling for hot keys. A verdict is
+    plans a shuffle join, with adaptive skew handling for hot keys. ``proved_by``
+    may name a cheaper frame with at least as many rows (say, the distinct keys
+    of a per-key summary), which is counted instead. A verdict is
     remembered per session and plan; ``forget_size_checks`` clears it after the
     inputs change.
     """
     limit = broadcast_limit(df.sparkSession) if max_rows is None else max_rows
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), limit)
+    proof = df if proved_by is None else proved_by
+    key = (df.sparkSession.sparkContext.applicationId, proof.semanticHash(), limit)
     fits = _SIZE_CHECKS.get(key)
     if fits is None:
-        fits = df.limit(limit + 1).count() <= limit
+        fits = proof.limit(limit + 1).count() <= limit
         _SIZE_CHECKS[key] = fits
     return F.broadcast(df) if fits else df
 
