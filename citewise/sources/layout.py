@@ -56,11 +56,16 @@ def route_by_layout(raw: DataFrame) -> DataFrame:
     )
 
 
+def _files(raw: DataFrame) -> DataFrame:
+    """Distinct file names: at least as many rows as any per-file summary, and one narrow column to count."""
+    return raw.select("file").distinct()
+
+
 def _named_rows(raw: DataFrame, manifest: DataFrame, layout: str, headers: dict[str, str]) -> DataFrame:
-    m = small_side(manifest.where(F.col("layout") == layout).select("file", "header_row"))
+    m = small_side(manifest.where(F.col("layout") == layout).select("file", "header_row"), proved_by=_files(raw))
     rows = raw.join(m, "file")
     header = rows.where(F.col("row_no") == F.col("header_row")).select("file", F.col("cells").alias("_header"))
-    body = rows.where(F.col("row_no") > F.col("header_row")).join(small_side(header), "file")
+    body = rows.where(F.col("row_no") > F.col("header_row")).join(small_side(header, proved_by=_files(raw)), "file")
     cols = [
         F.try_element_at("cells", F.array_position("_header", F.lit(h)).cast("int")).alias(c)
         for h, c in headers.items()
@@ -77,7 +82,7 @@ def read_routed(raw: DataFrame, manifest: DataFrame) -> dict[str, DataFrame]:
         F.col("file").alias("summary_file"), "row_no", "type_label",
         F.col("ticket_count").try_cast("bigint").alias("ticket_count"), "month_label",
     )
-    cm = small_side(manifest.where(F.col("layout") == COURT).select("file"))
+    cm = small_side(manifest.where(F.col("layout") == COURT).select("file"), proved_by=_files(raw))
     ct = raw.join(cm, "file").select(F.col("file").alias("report_file"), "row_no", "cells")
     return {
         ETICKET: conform.conform_eticket(et),
