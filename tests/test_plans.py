@@ -100,3 +100,25 @@ def test_hot_badge_keeps_every_ticket(spark):
     out = overrides.apply_dated_overrides(roster.enrich(tix, dim), windows)
     assert out.count() == 3000
     assert out.where((F.col("badge") == "0417") & (F.col("wg2") == "TRAFFIC BUREAU")).count() == 1200
+
+
+def test_size_proof_decides_broadcast(spark):
+    from citewise import tables as t
+
+    keep = {k: spark.conf.get(k, None) for k in ["spark.sql.autoBroadcastJoinThreshold", t.BROADCAST_ROWS_CONF]}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set(t.BROADCAST_ROWS_CONF, "50")
+    try:
+        fact, side = spark.range(1000).withColumnRenamed("id", "k"), spark.range(10).withColumnRenamed("id", "k")
+        t.forget_size_checks()
+        assert "BroadcastHashJoin" in _plan(fact.join(t.small_side(side, proved_by=spark.range(20)), "k"))
+        assert "BroadcastHashJoin" not in _plan(fact.join(t.small_side(side, proved_by=spark.range(100)), "k"))
+        assert "BroadcastHashJoin" in _plan(fact.join(t.bounded_side(side, 50), "k"))
+        assert "BroadcastHashJoin" not in _plan(fact.join(t.bounded_side(side, 51), "k"))
+    finally:
+        t.forget_size_checks()
+        for k, v in keep.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
