@@ -54,6 +54,8 @@ def resolve_header_names(headers: DataFrame, aliases: dict[str, list[str]], keyw
     idx = F.sequence(F.lit(1), F.greatest(F.size(up), F.lit(1)))
     kw = keywords or {}
     order = list(aliases) + [k for k in kw if k not in aliases]
+    if not order:
+        raise ValueError("name at least one canonical column")
 
     def words(values: list[str]) -> Column:
         return F.array(*[F.lit(v.upper().strip()) for v in values]).cast("array<string>")
