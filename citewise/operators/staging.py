@@ -141,8 +141,9 @@ def filter_period(df: DataFrame, as_of: str | None = None, month: int | None = N
                   end: str | None = None, date_col: str = "issue_date") -> DataFrame:
     """Keep the previous calendar month of ``as_of``, a named yyyymm month, or [start, end) dates.
 
-    A month predicate on ``year_month_key`` is added beside the date range so a
-    table partitioned by month prunes partitions.
+    A month predicate on ``year_month_key`` is added so a table partitioned by
+    month prunes partitions; for ``issue_date``, from which every frame here
+    derives that key, it is the only predicate.
     """
     d = F.col(date_col)
     if as_of is not None:
@@ -153,7 +154,11 @@ def filter_period(df: DataFrame, as_of: str | None = None, month: int | None = N
         a = _dt.date.fromisoformat(as_of)
         prev = (a.year * 12 + a.month - 2)
         key = (prev // 12) * 100 + prev % 12 + 1
-        return df.where((d >= start_c) & (d < end_c) & (F.col("year_month_key") == key))
+        in_month = F.col("year_month_key") == key
+        if date_col == "issue_date":
+            # The month key is derived from issue_date here, so it alone is the whole test.
+            return df.where(in_month)
+        return df.where((d >= start_c) & (d < end_c) & in_month)
     if month is not None:
         return df.where(F.col("year_month_key") == month)
     if start is not None and end is not None:
