@@ -69,22 +69,26 @@ def read_exports(spark: SparkSession, folder: str, root: str | None = None) -> D
     ``file_row`` is the line number (the header is line 1); ``loaded_at`` is null.
     """
     lines = _lines(spark, folder)
-    blocks = lines.groupBy("path", "blk").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    # One summary per block: its line count, first id and first line; the file's header (the first line of
+    # its first block) rides on every block row, so one join brings offsets and header, and the text is
+    # scanned once for the summary and once for the rows.
+    stats = lines.groupBy("path", "blk").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"), F.min_by("value", "_mid").alias("_line0")
+    )
     w = Window.partitionBy("path").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("path", "blk", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
-    heads = lines.where(F.col("blk") == 0).groupBy("path").agg(F.min_by("value", "_mid").alias("_header"))
-    heads = heads.select(
-        "path",
-        F.regexp_replace("_header", f"^{BOM}", "").alias("_header"),
+    summary = stats.select(
+        "path", "blk", "_first",
+        F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"),
+        F.regexp_replace(F.min_by("_line0", "blk").over(Window.partitionBy("path")), f"^{BOM}", "").alias("_header"),
     ).withColumn(
         "_sep", F.when(F.length(F.regexp_replace("_header", "[^;]", "")) > F.length(F.regexp_replace("_header", "[^,]", "")), ";").otherwise(",")
     )
-    heads = heads.withColumn(
+    summary = summary.withColumn(
         "_names",
         F.when(F.col("_sep") == ";", _fields(F.col("_header"), ";")).otherwise(_fields(F.col("_header"), ",")),
-    ).withColumn("_width", F.size("_names"))
-    files, splits = _listing_bounds(lines)
-    j = lines.join(bounded_side(blocks, splits), ["path", "blk"]).join(bounded_side(heads, files), "path")
+    ).withColumn("_width", F.size("_names")).drop("_header")
+    _, splits = _listing_bounds(lines)
+    j = lines.join(bounded_side(summary, splits), ["path", "blk"])
     line_no = F.col("_before") + (F.col("_mid") - F.col("_first")) + 1
     # Blank lines count for numbering but hold no row.
     body = j.withColumn("file_row", line_no.cast("int")).where((F.col("file_row") > 1) & (F.col("value") != ""))
