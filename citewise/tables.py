@@ -82,9 +82,6 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
 
 
-_SIZE_CHECKS: dict[tuple[str, int, int], bool] = {}
-
-
 def small_side(df: DataFrame, max_rows: int | None = None, proved_by: DataFrame | None = None) -> DataFrame:
     """Broadcast ``df`` only when its row count is proven to be within the limit.
 
@@ -93,18 +90,12 @@ def small_side(df: DataFrame, max_rows: int | None = None, proved_by: DataFrame
     row past the limit. Beyond the limit the plain frame is returned and Spark
     plans a shuffle join, with adaptive skew handling for hot keys. ``proved_by``
     may name a cheaper frame with at least as many rows (say, the distinct keys
-    of a per-key summary), which is counted instead. A verdict is
-    remembered per session and plan; ``forget_size_checks`` clears it after the
-    inputs change.
+    of a per-key summary), which is counted instead. Each call counts anew, so a
+    side that has grown since is not broadcast on an old count.
     """
     limit = broadcast_limit(df.sparkSession) if max_rows is None else max_rows
     proof = df if proved_by is None else proved_by
-    key = (df.sparkSession.sparkContext.applicationId, proof.semanticHash(), limit)
-    fits = _SIZE_CHECKS.get(key)
-    if fits is None:
-        fits = proof.limit(limit + 1).count() <= limit
-        _SIZE_CHECKS[key] = fits
-    return F.broadcast(df) if fits else df
+    return F.broadcast(df) if proof.limit(limit + 1).count() <= limit else df
 
 
 def bounded_side(df: DataFrame, row_bound: int) -> DataFrame:
@@ -113,19 +104,18 @@ def bounded_side(df: DataFrame, row_bound: int) -> DataFrame:
     return F.broadcast(df) if row_bound <= broadcast_limit(df.sparkSession) else df
 
 
-def forget_size_checks() -> None:
-    _SIZE_CHECKS.clear()
-
-
-def stable(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the cluster's checkpoint folder.
-
-    The folder comes from the session (``spark.checkpoint.dir``); none is invented here.
-    """
-    sc = df.sparkSession.sparkContext
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share, from ``spark.checkpoint.dir``; none is invented here."""
+    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder to run this job")
         sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir()
+
+
+def stable(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` with a reliable checkpoint in the cluster's shared folder."""
+    shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -110,13 +110,11 @@ def test_size_proof_decides_broadcast(spark):
     spark.conf.set(t.BROADCAST_ROWS_CONF, "50")
     try:
         fact, side = spark.range(1000).withColumnRenamed("id", "k"), spark.range(10).withColumnRenamed("id", "k")
-        t.forget_size_checks()
         assert "BroadcastHashJoin" in _plan(fact.join(t.small_side(side, proved_by=spark.range(20)), "k"))
         assert "BroadcastHashJoin" not in _plan(fact.join(t.small_side(side, proved_by=spark.range(100)), "k"))
         assert "BroadcastHashJoin" in _plan(fact.join(t.bounded_side(side, 50), "k"))
         assert "BroadcastHashJoin" not in _plan(fact.join(t.bounded_side(side, 51), "k"))
     finally:
-        t.forget_size_checks()
         for k, v in keep.items():
             if v is None:
                 spark.conf.unset(k)
