@@ -10,7 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15
-BATCH_BYTES = 4 << 20
+# Texts that are hashed together; working arrays take some 100 bytes for each byte of text.
+BATCH_BYTES = 3 << 19
 
 # White space that separates words: blank, tab, line feed, vertical tab, form feed, carriage return.
 _IS_SPACE = np.zeros(256, bool)

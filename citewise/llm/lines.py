@@ -80,8 +80,8 @@ def _segment(size: np.ndarray, part: int, edits: int) -> tuple[np.ndarray, np.nd
     return part * base + longer, base + (part >= edits + 1 - rest)
 
 
-def segment_keys(hashes: SpanHash, starts: np.ndarray, sizes: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray]:
-    """(own, sought): hashes of each line's own segments, and of the substrings that may equal a segment of another line."""
+def segment_keys(hashes: SpanHash, starts: np.ndarray, sizes: np.ndarray, edits: int) -> tuple[np.ndarray, list[int]]:
+    """Hashes of the substrings of each line that may equal a segment of another line, and which of them are its own segments."""
     own, sought = [], []
     for shorter in range(edits + 1):
         size = sizes - shorter
@@ -93,8 +93,8 @@ def segment_keys(hashes: SpanHash, starts: np.ndarray, sizes: np.ndarray, edits:
                 key = mix(hashes.of(at, at + length) + name).view(np.int64)
                 sought.append(key)
                 if not shorter and not move:
-                    own.append(key)
-    return np.stack(own, axis=1), np.stack(sought, axis=1)
+                    own.append(len(sought) - 1)
+    return np.stack(sought, axis=1), own
 
 
 def pair_marks(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -116,11 +116,11 @@ def _index(batches: Iterable[pa.RecordBatch], edits: int, least: int) -> Iterato
         long = ends - starts >= least
         starts, ends, owner = starts[long], ends[long], owner[long]
         hashes = SpanHash(raw)
-        own, sought = segment_keys(hashes, starts, ends - starts, edits)
+        sought, _ = segment_keys(hashes, starts, ends - starts, edits)
         line = hashes.of(starts, ends).view(np.int64)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(line), batch["doc_id"].take(pa.array(owner)), pa.array(pair_marks(raw, starts, ends)), _nested(own), _nested(sought)],
-            ["line", "doc_id", "marks", "own", "sought"],
+            [pa.array(line), batch["doc_id"].take(pa.array(owner)), pa.array(pair_marks(raw, starts, ends)), _nested(sought)],
+            ["line", "doc_id", "marks", "sought"],
         )
 
 
@@ -173,7 +173,8 @@ def _distance(a: pd.Series, b: pd.Series, limit: pd.Series) -> pd.Series:
 
 def _similar_lines(documents: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
     """Pairs (line, earlier) of different lines within ``edits``, where ``earlier`` first occurs no later than ``line``."""
-    own = distinct.select(F.explode("own").alias("key"), F.col("line").alias("earlier"), F.col("marks").alias("other_marks"))
+    _, places = segment_keys(SpanHash(np.zeros(0, np.uint8)), np.zeros(0, np.int64), np.zeros(0, np.int64), edits)
+    own = distinct.select(F.explode(F.array(*(F.col("sought")[k] for k in places))).alias("key"), F.col("line").alias("earlier"), F.col("marks").alias("other_marks"))
     sought = distinct.select(F.explode("sought").alias("key"), "line", "marks")
     alike = F.bit_count(F.col("marks").bitwiseXOR(F.col("other_marks"))) <= 4 * edits
     pairs = sought.join(own, "key").where((F.col("line") != F.col("earlier")) & alike)
@@ -201,11 +202,11 @@ def dedupe_lines(documents: DataFrame, edits: int = 2, least: int = 20) -> DataF
     one document. Shorter lines always stay. A null text stays null, and its n_lines is 0.
     """
     indexed = documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(
-        lambda it: _index(it, edits, least), "line long, doc_id long, marks long, own array<long>, sought array<long>"
+        lambda it: _index(it, edits, least), "line long, doc_id long, marks long, sought array<long>"
     )
     distinct = stable(indexed.groupBy("line").agg(
         F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"),
-        *(F.any_value(c).alias(c) for c in ("marks", "own", "sought")),
+        *(F.any_value(c).alias(c) for c in ("marks", "sought")),
     ))
     similar = _similar_lines(documents, distinct, edits).withColumn("is_similar", F.lit(True))
     unwanted = distinct.select("line", "first_doc", "last_doc").join(similar, "line", "left")

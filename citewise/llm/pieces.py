@@ -15,21 +15,22 @@ of the unigram kind need no such test.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from citewise.llm.hashing import byte_batches
+from citewise.llm.hashing import SpanHash, byte_batches, text_bytes
+from citewise.llm.word_table import WordTable
 
 MARK = "▁"
 NEVER = float("-inf")
-# Words whose ids a worker remembers before it starts afresh.
-MEMORY = 800_000
+# Ids that are decoded together.
+DECODED_IDS = 500_000
 # Weight of reading a character as bytes: more than any path over pieces.
 BYTES_COST = 1e9
 
@@ -64,7 +65,7 @@ class PieceModel:
         for value, k in coded.items():
             output[k] = bytes([value])
         whole = all(x == round(x) for x in scores.values())  # merge models score pieces by their number, unigram models by log probability
-        if any(MARK in name.lstrip(MARK) for name in scores):
+        if any(MARK in name.lstrip(MARK) or "\n" in name for name in scores):
             raise ValueError(f"{path}: pieces that span words are not supported")
         prefix = source.Normalize("a") == MARK + "a"
         return cls(names, {names[k]: k for k in usual}, scores, [coded.get(b, source.unk_id()) for b in range(256)], source.unk_id(), whole, prefix, output)
@@ -80,8 +81,10 @@ class Transducer:
         self._begins = {name[:k]: -1 for name in model.ids for k in range(1, len(name))} | model.ids
         self._histories: dict[str, tuple[list, list] | None] = {}
         self._borders: dict[int, bool] = {}
-        self._spaced, self._plain = _PathCache(self, MARK), _PathCache(self, "")
-        self._splits_lines = not any("\n" in name for name in model.ids)
+        self._table = WordTable(lambda words: list(map(self.shortest_path, words)))
+        self._output = np.frombuffer(b"".join(model.output), np.uint8)
+        self._output_sizes = np.array([len(x) for x in model.output], np.int64)
+        self._output_starts = np.cumsum(self._output_sizes) - self._output_sizes
 
     def _history(self, piece: str) -> tuple[list, list] | None:
         """How a piece's characters merge: (score, first part) and (score, last part) after each merge; None if they never form it."""
@@ -159,41 +162,37 @@ class Transducer:
             end = back[end]
         return out[::-1]
 
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of a text. Words are independent, because no piece goes on past a blank's mark or over a line break."""
-        if not text:
-            return np.zeros(0, np.int32)
-        found, cache = [], self._spaced if self.model.prefix else self._plain
-        for line in text.split("\n") if self._splits_lines else [text]:
-            if found:
-                found.append(self._plain["\n"])
-            words = line.split(" ")
-            if "" in words[:-1] or (len(words) > 1 and not words[-1]):
-                marked = (MARK if cache is self._spaced and line else "") + line.replace(" ", MARK)
-                found.extend(self._plain[x] for x in re.findall(f"{MARK}*[^{MARK}]+|{MARK}+", marked))
-            else:
-                found.append(cache[words[0]] if line or not found and cache is self._spaced else b"")
-                found.extend(map(self._spaced.__getitem__, words[1:]))
-            cache = self._plain
-        return np.frombuffer(b"".join(found), np.int32)
-
-    def decode(self, ids: Iterable[int]) -> str:
-        text = b"".join(map(self.model.output.__getitem__, ids)).decode("utf-8", "replace")
-        return text[1:] if self.model.prefix and text.startswith(" ") else text
-
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, and the n + 1 offsets of the texts in them.
 
-class _PathCache(dict):
-    """Word to packed ids; a word not met before is searched for."""
-
-    def __init__(self, transducer: Transducer, before: str):
-        super().__init__()
-        self._transducer, self._before = transducer, before
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= MEMORY:
-            self.clear()
-        found = self[word] = np.array(self._transducer.shortest_path(self._before + word), np.int32).tobytes()
-        return found
+        Texts are cut before blanks and around line breaks, which no piece spans, and each different stretch is searched once.
+        """
+        raw, bounds = text_bytes(texts)
+        if not len(raw):
+            return np.zeros(0, np.uint32), np.zeros(len(bounds), np.int64)
+        blank = raw == 32
+        after = np.concatenate([[False], raw[:-1] == 10])
+        joined = np.concatenate([[False], blank[:-1]])
+        mark = (raw[:-2] == 0xE2) & (raw[1:-1] == 0x96) & (raw[2:] == 0x81)
+        joined[np.flatnonzero(mark[:-1]) + 3] = True
+        cut = (blank & ~joined) | (raw == 10) | after
+        full = bounds[:-1][np.diff(bounds) > 0]
+        cut[full] = True
+        starts = np.flatnonzero(cut)
+        ends = np.append(starts[1:], len(raw))
+        is_first = np.isin(starts, full) & self.model.prefix
+        keys = SpanHash(raw).of(starts, ends) + (2 * (ends - starts) + is_first).astype(np.uint64)
+        stretches = lambda at: [MARK * bool(is_first[k]) + raw[starts[k] : ends[k]].tobytes().decode().replace(" ", MARK) for k in at]
+        ids, before = self._table.look_up(keys, stretches)
+        return ids, before[np.searchsorted(starts, bounds)]
+
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
+        """The texts that stretches of ids stand for."""
+        sizes = self._output_sizes[ids]
+        before = np.concatenate([[0], np.cumsum(sizes)])
+        data = self._output[np.arange(before[-1]) + np.repeat(self._output_starts[ids] - before[:-1], sizes)].tobytes()
+        texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(before[offsets[:-1]], before[offsets[1:]], strict=True)]
+        return [text.removeprefix(" ") for text in texts] if self.model.prefix else texts
 
 
 _LIVE: dict[int, Transducer] = {}
@@ -208,18 +207,21 @@ def _transducer(model: PieceModel) -> Transducer:
 def _encode(batches: Iterable[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
     transducer = _transducer(model)
     for batch in byte_batches(batches):
-        rows = [transducer.encode(text or "") for text in batch["text"].to_pylist()]
-        offsets = np.concatenate([[0], np.cumsum([len(x) for x in rows])]).astype(np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows)))], ["doc_id", "piece_ids"]
-        )
+        ids, offsets = transducer.encode(batch["text"])
+        rows = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.astype(np.int32)))
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], rows], ["doc_id", "piece_ids"])
 
 
 def _decode(batches: Iterable[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
     transducer = _transducer(model)
-    for batch in batches:
-        texts = [transducer.decode(ids or []) for ids in batch["piece_ids"].to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["piece_ids"], pa.array(texts, pa.string())], ["doc_id", "piece_ids", "text"])
+    for whole in batches:
+        sizes = np.asarray(pc.fill_null(pc.list_value_length(whole["piece_ids"]), 0))
+        group = (np.cumsum(sizes, dtype=np.int64) - sizes) // DECODED_IDS
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), whole.num_rows] if whole.num_rows else []
+        for start, end in zip(cuts, cuts[1:], strict=False):
+            batch = whole.slice(start, end - start)
+            texts = transducer.decode(np.asarray(batch["piece_ids"].flatten()), np.concatenate([[0], np.cumsum(sizes[start:end])]))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["piece_ids"], pa.array(texts, pa.string())], ["doc_id", "piece_ids", "text"])
 
 
 def encode_pieces(documents: DataFrame, model: PieceModel) -> DataFrame:

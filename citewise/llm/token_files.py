@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +12,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from citewise.llm.hashing import byte_batches
+from citewise.llm.hashing import SpanHash, byte_batches, text_bytes, word_spans
+from citewise.llm.word_table import WordTable
 from citewise.tables import small_side
 
 # Ids that share one grammar; a longer document has a grammar of its own.
-BLOCK_IDS = 4_000_000
+BLOCK_IDS = 2_000_000
 ROUNDS = 6
 RULES_PER_ROUND = 2048
 LEAST_COUNT = 32
-WORDS_KEPT = 500_000
 
 LAYOUT = (
     "part int, block int, n_ids long, doc_ids array<long>, lengths array<int>, "
@@ -115,34 +114,30 @@ class Grammar:
 
 
 class WordEncoder:
-    """Encodes texts word by word with a tokenizer that never joins words, and remembers each word's ids."""
+    """Encodes texts word by word with a tokenizer that never joins words."""
 
     def __init__(self, definition: str, end_id: int):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._end = np.array([end_id], np.uint32).tobytes()
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Per text its ids and the end id, each as a little-endian unsigned 32-bit integer."""
-        words = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        if len(self._known) > WORDS_KEPT:
-            self._known.clear()
-        new = list(set(chain.from_iterable(words)).difference(self._known))
-        found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self._known.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(new, found, strict=True))
-        known = self._known.__getitem__
-        return [b"".join(map(known, row)) + self._end for row in words]
+        self._tokenizer, self._end = Tokenizer.from_str(definition), end_id
+        self._table = WordTable(lambda words: [x.ids for x in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by the end id, and the number of ids of each text."""
+        raw, bounds = text_bytes(texts)
+        starts, ends, firsts = word_spans(raw, bounds)
+        keys = SpanHash(raw).of(starts, ends) + (ends - starts).astype(np.uint64)
+        ids, before = self._table.look_up(keys, lambda at: [raw[a:b].tobytes().decode() for a, b in zip(starts[at], ends[at], strict=True)])
+        return np.insert(ids, before[firsts[1:]], self._end), np.diff(before[firsts]) + 1
 
 
 _ENCODERS: dict[tuple[int, int], WordEncoder] = {}
 
 
-def _pack(part: int, block: int, doc_ids: list, rows: list[bytes], vocabulary: int) -> pa.RecordBatch:
-    ids = np.frombuffer(b"".join(rows), "<u4")
+def _pack(part: int, block: int, held: list[tuple[pa.Array, np.ndarray, np.ndarray]], vocabulary: int) -> pa.RecordBatch:
+    doc_ids, ids, lengths = pa.concat_arrays([x[0] for x in held]), *(np.concatenate([x[k] for x in held]) for k in (1, 2))
     rules, body = compress(ids, vocabulary)
     width = 2 if vocabulary + len(rules) <= 1 << 16 else 4
-    values = [part, block, len(ids), doc_ids, [len(x) // 4 for x in rows], vocabulary, rules.ravel().tolist(),
-              expansion_lengths(rules, vocabulary).tolist(), body.astype(f"<u{width}").tobytes(), width]
+    values = [part, block, len(ids), doc_ids.to_pylist(), lengths, vocabulary, rules.ravel(), expansion_lengths(rules, vocabulary),
+              body.astype(f"<u{width}").tobytes(), width]
     kinds = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.int32(), pa.list_(pa.int32()),
              pa.list_(pa.int32()), pa.binary(), pa.int32()]
     names = [column.split()[0] for column in LAYOUT.split(", ")]
@@ -150,18 +145,18 @@ def _pack(part: int, block: int, doc_ids: list, rows: list[bytes], vocabulary: i
 
 
 def _write_blocks(batches: Iterable[pa.RecordBatch], definition: str, vocabulary: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder = _ENCODERS.setdefault((hash(definition), end_id), WordEncoder(definition, end_id))
-    part, block, doc_ids, rows, held = TaskContext.get().partitionId(), 0, [], [], 0
+    encoder = _ENCODERS.get((hash(definition), end_id)) or WordEncoder(definition, end_id)
+    _ENCODERS[hash(definition), end_id] = encoder
+    part, block, held, size = TaskContext.get().partitionId(), 0, [], 0
     for batch in byte_batches(batches):
-        for doc_id, row in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist()), strict=True):
-            if rows and held + len(row) > 4 * BLOCK_IDS:
-                yield _pack(part, block, doc_ids, rows, vocabulary)
-                block, doc_ids, rows, held = block + 1, [], [], 0
-            doc_ids.append(doc_id)
-            rows.append(row)
-            held += len(row)
-    if rows:
-        yield _pack(part, block, doc_ids, rows, vocabulary)
+        ids, lengths = encoder.encode(batch["text"])
+        if held and size + len(ids) > BLOCK_IDS:
+            yield _pack(part, block, held, vocabulary)
+            block, held, size = block + 1, [], 0
+        held.append((batch["doc_id"], ids, lengths))
+        size += len(ids)
+    if held:
+        yield _pack(part, block, held, vocabulary)
 
 
 def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_id: int = 1) -> None:
@@ -170,8 +165,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
     Each row of the files is a block of documents: their ids and lengths, the
     grammar's rules, how many ids each rule stands for, and the compressed body.
     A null text has the end id only; null doc_ids come first, and rows that share
-    a doc_id are ordered by text. The tokenizer must treat words between blanks
-    and line feeds on their own.
+    a doc_id are ordered by text. The tokenizer must treat words between ASCII
+    white space on their own.
     """
     tokenizer = Tokenizer.from_file(tokenizer_file)
     definition, vocabulary = tokenizer.to_str(), max(tokenizer.get_vocab_size(), end_id + 1)
