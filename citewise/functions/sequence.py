@@ -3,7 +3,9 @@
 Rows are range-partitioned and sorted on the ordering keys; each partition's
 row count gives a cumulative offset (a tiny table, one row per partition), and
 a row's number is its partition offset plus its position inside the partition.
-The data is shuffled once and never gathered into a single task.
+The data is shuffled once and never gathered into a single task. Partitions and
+positions are fixed in a checkpoint first: counts and rows taken from two runs of
+the same plan could fall into different ranges.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citewise.tables import stable
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -26,6 +29,7 @@ def with_sequence(df: DataFrame, order: list[Column], name: str = "seq", partiti
         # The id's low 33 bits count rows in partition order.
         .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)))
     )
+    ranged = stable(ranged)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",

@@ -22,8 +22,11 @@ def log_key(ticket_number) -> F.Column:
 def project_dfr_log(staged: DataFrame) -> DataFrame:
     """Log rows for drone-patrol tickets, in the log's column layout.
 
-    A missing fine stays null rather than 0.
+    A missing fine stays null rather than 0. The patrolling officer is both
+    operator and issuer, and notes name the run that staged the ticket.
     """
+    run = F.date_format("processing_timestamp", "yyyy-MM-dd HH:mm") if "processing_timestamp" in staged.columns else F.lit(None)
+    batch = F.concat(F.lit("ETL "), run).cast("string")
     status = F.col("status")
     mapped = F.element_at(F.create_map(*[x for k, v in STATUS_WORDS.items() for x in (F.lit(k), F.lit(v))]), status)
     vtype = F.element_at(F.create_map(*[x for k, v in TYPE_WORDS.items() for x in (F.lit(k), F.lit(v))]), F.col("type"))
@@ -33,12 +36,12 @@ def project_dfr_log(staged: DataFrame) -> DataFrame:
         log_key("ticket_number").alias("summons_number"),
         F.col("offense_street_name").alias("location"),
         F.col("violation_number").alias("statute"),
-        F.lit(None).cast("string").alias("dfr_operator"),
+        F.col("officer_display_name").alias("dfr_operator"),
         F.col("officer_display_name").alias("issuing_officer"),
         F.coalesce(mapped, status).alias("summons_status"),
-        F.lit(None).cast("string").alias("dfr_unit_id"),
+        F.col("wg2").alias("dfr_unit_id"),
         F.lit(None).cast("string").alias("oca"),
-        F.lit(None).cast("string").alias("notes"),
+        batch.alias("notes"),
         vtype.alias("violation_type"),
         F.col("fine_amount"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citewise.functions import dates, text
+from citewise.functions import amounts, dates, text
 from citewise.operators.history import FILE_MONTH
 from citewise.tables import small_side
 
@@ -147,11 +147,20 @@ def reconcile_raw_vs_staged(raw: DataFrame, staged: DataFrame, roster_dim: DataF
     )
 
 
+def _converted(column: str, given: T.DataType, want: T.DataType) -> F.Column:
+    """A value as the library itself would read it: text dates in any accepted form, amounts with signs and commas."""
+    if isinstance(given, T.StringType) and isinstance(want, T.DateType):
+        return dates.parse_date(column)
+    if isinstance(given, T.StringType) and isinstance(want, T.DecimalType):
+        return amounts.first_number(column)
+    return F.col(column).try_cast(want)
+
+
 def check_schema_conformance(staged: DataFrame, gold: T.StructType) -> DataFrame:
     """Compare a staged table's columns with a gold schema.
 
     One row per column of either: its status (OK, MISSING, EXTRA, REORDERED,
-    RETYPED), both positions and types, and how many non-null values fail
+    RETYPED), both positions and types, and how many values that are not blank fail
     conversion to the gold type. The conversion counts come from one aggregate.
     """
     spark = staged.sparkSession
@@ -166,7 +175,7 @@ def check_schema_conformance(staged: DataFrame, gold: T.StructType) -> DataFrame
             if want == actual[c][1]:
                 checks.append(F.lit(0).cast("bigint").alias(c))
             else:
-                checks.append(F.count_if(F.col(c).isNotNull() & F.col(c).try_cast(want).isNull()).alias(c))
+                checks.append(F.count_if(~text.is_blank(c) & _converted(c, actual[c][1], want).isNull()).alias(c))
         fails = staged.agg(*checks).first().asDict()
     shared_actual_order = [c for c in actual if c in expected]
     rows = []

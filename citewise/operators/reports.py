@@ -315,8 +315,7 @@ def top_officers_latest_month(rows: DataFrame, ticket_type: str = "M", k: int =
     """
     sel = attributable(rows.where((F.col("type") == ticket_type) & F.col("issue_date").isNotNull()))
     g = sel.groupBy("badge", "officer_display_name", "wg2", "year_month_key").agg(F.count(F.lit(1)).alias("tickets"))
-    latest = g.select(F.max("year_month_key").over(_one_group()).alias("_latest"), "*")
-    in_month = latest.where(F.col("year_month_key") == F.col("_latest")).drop("_latest")
+    in_month = g.join(F.broadcast(g.agg(F.max("year_month_key").alias("year_month_key"))), "year_month_key")
     order = [F.col("tickets").desc(), "badge", "officer_display_name", "wg2"]
     top = in_month.orderBy(*order).limit(k)
     return top.select(

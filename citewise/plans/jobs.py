@@ -504,19 +504,24 @@ def publish_snapshot(spark: SparkSession, path: str, run_ts: str = DEFAULT_RUN_T
     from citewise.plans import pipelines, publish
 
     table_dir = f"{publish.output_root(spark)}/snapshots/staged_tickets"
-    publish.publish_snapshot(pipelines.staged_tickets(spark, path, run_ts=run_ts), table_dir, publish.version_name(run_ts))
+    staged = pipelines.staged_tickets(spark, path, run_ts=run_ts)
+    publish.publish_snapshot(staged, table_dir, publish.version_name(run_ts), checks=pipelines.failed_checks(run_ts))
     return publish.read_latest(spark, table_dir)
 
 
 def publish_month(spark: SparkSession, path: str, year_month_key: int = 202512, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    """Restage one month from the raw exports and overwrite only its partition; returns that partition."""
+    """Restage the window from the raw exports and publish only one month's rows anew; returns that month.
+
+    All window files are read, because a month's late tickets are in later files.
+    """
     from citewise.plans import pipelines, publish
 
-    table_dir = f"{publish.output_root(spark)}/snapshots/staged_tickets"
+    table_dir = f"{publish.output_root(spark)}/monthly/staged_tickets"
+    fresh = pipelines.staged_tickets(spark, path, run_ts=run_ts)
+    checks = pipelines.failed_checks(run_ts)
     if publish.latest_pointer(spark, table_dir) is None:
-        publish.publish_snapshot(pipelines.staged_tickets(spark, path, run_ts=run_ts), table_dir, publish.version_name(run_ts))
-    fresh = pipelines.staged_tickets(spark, path, run_ts=run_ts, months=[year_month_key])
-    publish.publish_month(fresh, table_dir, year_month_key)
+        publish.publish_snapshot(fresh, table_dir, publish.version_name(run_ts), checks=checks)
+    publish.publish_month(fresh, table_dir, year_month_key, checks)
     return publish.read_latest(spark, table_dir).where(F.col("year_month_key") == year_month_key)
 
 
@@ -566,7 +571,7 @@ def conform_court(spark: SparkSession, path: str) -> DataFrame:
 
     records = staging.promote_header(inputs.court_cells(spark, path))
     rows = staging.conform_court(records)
-    return staging.drop_report_footers(rows).where(F.col("ticket_number") != "TICKET NUMBER")
+    return staging.drop_report_footers(rows).where(~F.col("ticket_number").eqNullSafe("TICKET NUMBER"))
 
 
 def clean_officer_names(spark: SparkSession, path: str) -> DataFrame:

@@ -3,6 +3,8 @@ part of the result, so each pipeline is checked as a whole."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,6 +77,20 @@ def staged_tickets(
     return ruled.unionByName(gaps, allowMissingColumns=True)
 
 
+# Checks that a published mixed-grain fact must pass. Missing and repeated ticket numbers occur in production and are only reported.
+PUBLISHING_CHECKS = ("not_empty", "future_dates", "bad_badge_length", "negative_fines")
+
+
+def failed_checks(run_ts: str) -> Callable[[DataFrame], list[str]]:
+    """The publishing checks that a staged table fails, given the time of the run."""
+
+    def failing(staged: DataFrame) -> list[str]:
+        gates = quality.quality_gates(staged, as_of=run_ts[:10])
+        return [r["check"] for r in gates.where(~F.col("passed") & F.col("check").isin(*PUBLISHING_CHECKS)).collect()]
+
+    return failing
+
+
 def stage_tickets(
     spark: SparkSession, path: str, as_of: str = "2026-01-15", run_ts: str = "2026-03-01 06:00:00",
     out_dir: str | None = None,
@@ -83,7 +99,7 @@ def stage_tickets(
     out = out_dir or publish.output_root(spark)
     fact = staged_tickets(spark, path, as_of, run_ts)
     table_dir = f"{out}/staged_tickets"
-    vpath = publish.publish_snapshot(fact, table_dir, publish.version_name(run_ts))
+    vpath = publish.publish_snapshot(fact, table_dir, publish.version_name(run_ts), checks=failed_checks(run_ts))
     published = spark.read.parquet(vpath)
     log_dir = f"{out}/patrol_log"
     publish.seed_once(t.read_table(spark, path, t.PATROL_LOG), log_dir)
@@ -153,7 +169,7 @@ def stage_with_cutover(
     result = ruled.drop("_source_rank").unionByName(gaps, allowMissingColumns=True)
     out = out_dir or publish.output_root(spark)
     table_dir = f"{out}/cutover_fact"
-    vpath = publish.publish_snapshot(result, table_dir, publish.version_name(run_ts))
+    vpath = publish.publish_snapshot(result, table_dir, publish.version_name(run_ts), checks=failed_checks(run_ts))
     published = spark.read.parquet(vpath)
     detail_pub = published.where(~F.col("is_aggregate"))
     pivot = detail_pub.where(F.col("badge").isNotNull()).groupBy(
@@ -251,7 +267,11 @@ def rebuild_history(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Reprocess the twelve older window months from raw exports and replace them in
-    the staged table, keeping its current (latest) month; publishes a new version."""
+    the staged table, keeping its current (latest) month; publishes a new version.
+
+    A row belongs to the month of the file it came from, so late and undated
+    tickets of the newest file stay; monthly totals have no file and go by their own month.
+    """
     out = out_dir or publish.output_root(spark)
     table_dir = f"{out}/staged_tickets"
     if publish.latest_pointer(spark, table_dir) is None:
@@ -259,7 +279,13 @@ def rebuild_history(
     current = publish.read_latest(spark, table_dir)
     keys = dates.window_month_keys(as_of)
     rebuilt = staged_tickets(spark, path, as_of, run_ts, months=keys[:-1])
-    kept = current.where(F.col("year_month_key") == keys[-1])
-    merged = rebuilt.unionByName(kept, allowMissingColumns=True)
-    vpath = publish.publish_snapshot(merged, table_dir, publish.version_name(run_ts) + "_rebuild")
+    from_file = ~F.coalesce(F.col("is_aggregate"), F.lit(False))
+    kept = current.where(F.when(from_file, history.file_month_key()).otherwise(F.col("year_month_key")) == keys[-1])
+    # A month without tickets in the older files may have some in the newest; its totals then don't count again.
+    detailed = F.broadcast(kept.where(from_file & F.col("year_month_key").isNotNull()).select("year_month_key").distinct())
+    totals = rebuilt.where(~from_file).join(detailed, "year_month_key", "left_anti")
+    merged = rebuilt.where(from_file).unionByName(totals).unionByName(kept, allowMissingColumns=True)
+    vpath = publish.publish_snapshot(
+        merged, table_dir, publish.version_name(run_ts) + "_rebuild", checks=failed_checks(run_ts)
+    )
     return spark.read.parquet(vpath)

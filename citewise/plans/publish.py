@@ -8,10 +8,16 @@ half-written table and no job overwrites the path it reads.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from citewise.functions.sequence import with_sequence
 from citewise.tables import stable
 
 OUTPUT_ROOT_CONF = "spark.citewise.outputRoot"
@@ -32,64 +38,89 @@ def version_name(run_ts: str) -> str:
     return f"v{digits[:8]}T{digits[8:14].ljust(6, '0')}"
 
 
+POINTER = "version string, path string, replaced array<struct<month: bigint, path: string>>"
+
+
+class ChecksFailed(RuntimeError):
+    """The new version failed its checks, so the latest pointer still names the version before it."""
+
+
 def latest_pointer(spark: SparkSession, table_dir: str) -> dict | None:
+    """Version and path that are latest, and the months that are read from paths of their own instead."""
     try:
-        row = spark.read.schema("version string, path string").json(f"{table_dir}/_latest").first()
+        row = spark.read.schema(POINTER).json(f"{table_dir}/_latest").first()
     except AnalysisException:
         return None
-    return row.asDict() if row else None
+    return row.asDict(recursive=True) if row else None
 
 
 def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
     p = latest_pointer(spark, table_dir)
     if p is None:
         raise FileNotFoundError(f"nothing published under {table_dir}")
-    return spark.read.parquet(p["path"])
+    whole = spark.read.parquet(p["path"])
+    replaced = p["replaced"] or []
+    if replaced:
+        key = F.col(PARTITION_COLUMN)
+        whole = whole.where(key.isNull() | ~key.isin(*[r["month"] for r in replaced]))
+    for r in replaced:
+        whole = whole.unionByName(spark.read.parquet(r["path"]), allowMissingColumns=True)
+    return whole
 
 
-def _switch(spark: SparkSession, table_dir: str, version: str, path: str) -> None:
-    spark.createDataFrame([(version, path)], "version string, path string").coalesce(1).write.mode("overwrite").json(
-        f"{table_dir}/_latest"
-    )
+def _switch(spark: SparkSession, table_dir: str, version: str, path: str, replaced: list[dict] | None = None) -> None:
+    row = (version, path, [(r["month"], r["path"]) for r in replaced or []])
+    spark.createDataFrame([row], POINTER).coalesce(1).write.mode("overwrite").json(f"{table_dir}/_latest")
 
 
-def publish_snapshot(df: DataFrame, table_dir: str, version: str, partition_by: str | None = PARTITION_COLUMN) -> str:
+def _new_path(table_dir: str, version: str) -> str:
+    """A folder no other run writes to, however its version is called."""
+    return f"{table_dir}/versions/{version}-{uuid.uuid4().hex[:12]}"
+
+
+def publish_snapshot(
+    df: DataFrame, table_dir: str, version: str, partition_by: str | None = PARTITION_COLUMN,
+    checks: Callable[[DataFrame], list[str]] | None = None,
+) -> str:
     """Write ``df`` as a new version and point ``_latest`` at it; returns the version path.
 
-    Publishing the version that is already latest does nothing, so a rerun of
-    the same run is harmless and never rewrites files being read.
+    Every call writes a folder of its own, so a rerun publishes what it read and
+    never touches files being read. ``checks`` names what is wrong with the
+    written rows; if anything is, ChecksFailed is raised and the pointer stays.
     """
     spark = df.sparkSession
-    path = f"{table_dir}/versions/{version}"
-    current = latest_pointer(spark, table_dir)
-    if current is not None and current["version"] == version:
-        return current["path"]
-    w = df.write.mode("overwrite")
+    path = _new_path(table_dir, version)
+    w = df.write
     if partition_by and partition_by in df.columns:
         w = w.partitionBy(partition_by)
     w.parquet(path)
+    failed = checks(spark.read.parquet(path)) if checks else []
+    if failed:
+        raise ChecksFailed(f"{table_dir} keeps its latest version; {version} failed: {', '.join(failed)}")
     _switch(spark, table_dir, version, path)
     return path
 
 
-def publish_month(df: DataFrame, table_dir: str, year_month_key: int) -> bool:
-    """Overwrite only that month's partition of the latest version, if the month has rows.
+def publish_month(df: DataFrame, table_dir: str, year_month_key: int, checks: Callable[[DataFrame], list[str]] | None = None) -> bool:
+    """Replace one month of the latest version by that month's rows of ``df``, if it has any. Returns whether it did.
 
-    ``df`` must not read from the published table itself. Returns whether it wrote.
+    The month is written to a folder of its own and the pointer then names it
+    beside the unchanged version, so no published file is overwritten or copied.
     """
     spark = df.sparkSession
     current = latest_pointer(spark, table_dir)
     if current is None:
         raise FileNotFoundError(f"nothing published under {table_dir}")
-    month = df.where(F.col(PARTITION_COLUMN) == year_month_key)
-    if not month.limit(1).count():
+    path = _new_path(table_dir, f"{current['version']}-month-{year_month_key}")
+    df.where(F.col(PARTITION_COLUMN) == year_month_key).write.parquet(path)
+    month = spark.read.schema(df.schema).parquet(path)
+    if month.isEmpty():
         return False
-    (
-        month.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(current["path"])
-    )
+    failed = checks(month) if checks else []
+    if failed:
+        raise ChecksFailed(f"{table_dir} keeps month {year_month_key} as it was; the new rows failed: {', '.join(failed)}")
+    others = [r for r in current["replaced"] or [] if r["month"] != year_month_key]
+    _switch(spark, table_dir, current["version"], current["path"], [*others, {"month": year_month_key, "path": path}])
     return True
 
 
@@ -108,20 +139,30 @@ def seed_once(df: DataFrame, log_dir: str) -> bool:
     return True
 
 
-def append_new_log_rows(new_rows: DataFrame, log_dir: str, key: str = "summons_number") -> DataFrame:
-    """Append rows whose trimmed key (null included) is not logged yet; returns the rows appended.
+def append_new_log_rows(new_rows: DataFrame, log_dir: str, keys: tuple[str, ...] = ("summons_number", "log_date")) -> DataFrame:
+    """Append rows whose trimmed number and date (nulls included) are not logged yet; returns the rows appended.
 
-    A rerun appends nothing. Repeats inside one batch stay, as in the log's
-    history. Assumes a single writer.
+    Of ``keys``, the columns that both tables have are compared. A log with a
+    log_id gives new rows the numbers after its largest. A rerun appends nothing.
+    Repeats inside one batch stay, as in the log's history. Assumes a single writer.
     """
     spark = new_rows.sparkSession
-    k = F.regexp_replace(F.col(key), r"^\s+|\s+$", "")
     try:
-        logged = spark.read.parquet(log_dir).select(k.alias("_k")).distinct()
-        # Null-safe: a row without a key is logged once, like any other key.
-        fresh = new_rows.join(logged, k.eqNullSafe(F.col("_k")), "left_anti")
+        log = spark.read.parquet(log_dir)
     except AnalysisException:
-        fresh = new_rows
+        log = None
+    fresh = new_rows
+    if log is not None:
+        trimmed = lambda c: F.regexp_replace(F.col(c).cast("string"), r"^\s+|\s+$", "")
+        shared = [k for k in keys if k in log.columns and k in new_rows.columns]
+        logged = log.select(*(trimmed(k).alias(f"_{k}") for k in shared)).distinct()
+        same = reduce(and_, (trimmed(k).eqNullSafe(F.col(f"_{k}")) for k in shared))
+        # Null-safe: a row without a key is logged once, like any other key.
+        fresh = new_rows.join(logged, same, "left_anti")
+        if "log_id" in log.columns and "log_id" not in new_rows.columns:
+            last = log.agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0]
+            numbered = with_sequence(fresh, [F.col(c) for c in fresh.columns], "log_id")
+            fresh = numbered.withColumn("log_id", F.col("log_id") + last)
     # Fix the batch before writing, so the log it was compared with is not the one it extends.
     fresh = stable(fresh)
     fresh.write.mode("append").parquet(log_dir)

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from citewise.functions.sequence import with_sequence
@@ -81,11 +83,52 @@ def test_snapshot_round_trip_and_rerun(spark, out_dir):
     table = f"{out_dir}/t"
     p1 = publish.publish_snapshot(df, table, "v1")
     assert sorted(r.id for r in publish.read_latest(spark, table).collect()) == [1, 2]
-    assert publish.publish_snapshot(df, table, "v1") == p1
+    changed = spark.createDataFrame([(1, 202501), (5, 202501), (2, 202502)], "id int, year_month_key int")
+    assert publish.publish_snapshot(changed, table, "v1") != p1
+    assert sorted(r.id for r in publish.read_latest(spark, table).collect()) == [1, 2, 5]
+    assert sorted(r.id for r in spark.read.parquet(p1).collect()) == [1, 2]
     df2 = spark.createDataFrame([(3, 202502)], "id int, year_month_key int")
     assert publish.publish_month(df2, table, 202502)
     assert not publish.publish_month(df2, table, 202512)
-    assert sorted(r.id for r in publish.read_latest(spark, table).collect()) == [1, 3]
+    assert sorted(r.id for r in publish.read_latest(spark, table).collect()) == [1, 3, 5]
+
+
+def test_failed_checks_leave_the_latest_version(spark, out_dir):
+    df = spark.createDataFrame([(1, 202501)], "id int, year_month_key int")
+    table = f"{out_dir}/t"
+    publish.publish_snapshot(df, table, "v1")
+    with pytest.raises(publish.ChecksFailed):
+        publish.publish_snapshot(df.withColumn("id", F.lit(9)), table, "v2", checks=lambda rows: ["bad"])
+    with pytest.raises(publish.ChecksFailed):
+        publish.publish_month(df.withColumn("id", F.lit(9)), table, 202501, lambda rows: ["bad"])
+    assert [r.id for r in publish.read_latest(spark, table).collect()] == [1]
+
+
+def test_numbers_have_no_gaps_over_a_million_wide_rows(spark):
+    rows = spark.range(1_200_000, numPartitions=16).select(
+        F.xxhash64("id").alias("k"), F.concat(F.lit("row "), "id").alias("note"), (F.col("id") % 7).alias("part")
+    )
+    seq = with_sequence(rows, [F.col("k")], "n", partitions=24)
+    wrong = seq.withColumn("due", F.row_number().over(Window.orderBy("k"))).where("n != due")
+    assert wrong.count() == 0
+    assert seq.agg(F.max("n"), F.count_distinct("n")).first()[:] == (1_200_000, 1_200_000)
+
+
+def test_rebuild_and_month_keep_late_and_undated_tickets(spark, small, out_dir):
+    from citewise.plans import jobs, pipelines
+
+    staged = pipelines.stage_tickets(spark, small, out_dir=out_dir)
+    key = ["source_file", "file_row", "year_month_key", "type", "ticket_count"]
+    rebuilt = pipelines.rebuild_history(spark, small, out_dir=out_dir)
+    assert rebuilt.count() == staged.count()
+    assert rebuilt.select(*key).exceptAll(staged.select(*key)).count() == 0
+    before = spark.conf.get("spark.citewise.outputRoot")
+    spark.conf.set("spark.citewise.outputRoot", out_dir)
+    try:
+        month = jobs.publish_month(spark, small, 202511)
+        assert month.count() == staged.where("year_month_key = 202511").count()
+    finally:
+        spark.conf.set("spark.citewise.outputRoot", before)
 
 
 def test_log_append_adds_nothing_on_rerun(spark, out_dir):
