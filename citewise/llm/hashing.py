@@ -11,19 +11,20 @@ import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15
 # Texts that are hashed together; working arrays take some 100 bytes for each byte of text.
-BATCH_BYTES = 3 << 19
+BATCH_BYTES = 1 << 19
 
 # White space that separates words: blank, tab, line feed, vertical tab, form feed, carriage return.
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 
-def byte_batches(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``BATCH_BYTES`` of text, or one longer text alone."""
+def byte_batches(batches: Iterable[pa.RecordBatch], size: str | None = None) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``BATCH_BYTES`` of text and one text more at most; ``size`` may name a column with the texts' bytes."""
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        sizes = np.asarray(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False), np.int64)
+        lengths = batch[size] if size else pc.fill_null(pc.binary_length(batch["text"]), 0)
+        sizes = np.asarray(lengths.to_numpy(zero_copy_only=False), np.int64)
         group = (np.cumsum(sizes) - sizes) // BATCH_BYTES
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:], strict=False):

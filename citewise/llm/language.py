@@ -128,8 +128,9 @@ def learn_languages(labelled: DataFrame, max_windows: int = 8000) -> ByteConvNet
 
 
 def _predict(batches: Iterable[pa.RecordBatch], net: ByteConvNet) -> Iterator[pa.RecordBatch]:
-    for batch in byte_batches(batches):
-        raw, bounds = text_bytes(batch["text"])
+    for batch in byte_batches(batches, size="size"):
+        text = batch["text"] if "text" in batch.schema.names else batch["row"].field("text")
+        raw, bounds = text_bytes(text)
         windows, owner, length = text_windows(raw, bounds)
         total = np.zeros((batch.num_rows, len(net.labels)))
         for start in range(0, len(windows), 128):
@@ -150,10 +151,14 @@ def predict_language(documents: DataFrame, net: ByteConvNet | None, columns: lis
     has no letter is ``und`` with score 0, as is every text without a trained network.
     """
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
-    rows = documents.select(F.struct(*(columns or ["doc_id"])).alias("row"), has_letter, "text")
+    columns = columns or ["doc_id"]
+    # A text that is returned travels in the row only.
+    text = [] if "text" in columns else ["text"]
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).alias("size")
+    rows = documents.select(F.struct(*columns).alias("row"), has_letter, size, *text)
     if net is None:
         return rows.select("row", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    schema = rows.drop("text").schema.add("guess", "string").add("confidence", "double")
+    schema = rows.select("row", "has_letter").schema.add("guess", "string").add("confidence", "double")
     found = rows.mapInArrow(lambda it: _predict(it, net), schema)
     return found.select(
         "row",
