@@ -17,7 +17,9 @@ from citewise.tables import stable
 SUBSPACES = 8
 CODES = 256
 # Vectors of a list that one task compares with as many queries.
-BLOCK = 512
+BLOCK = 4096
+# Queries of a block whose distances are held at a time.
+QUERIES = 256
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -118,15 +120,17 @@ def _links(group: pd.DataFrame, quantiser: Quantiser, cosine: float) -> pd.DataF
     codes = np.frombuffer(b"".join(held["codes"]), np.uint8).reshape(len(held), -1)
     rows, others = unit_rows(query["embedding"]), unit_rows(held["embedding"])
     radius = np.sqrt(2 - 2 * cosine)
-    near = quantiser.distances(rows, codes, int(held["list"].iat[0])) <= radius + held["error"].to_numpy()[None, :] + 1e-6
-    a, b = np.nonzero(near)
     ids, other_ids = query["vec_id"].to_numpy(), held["vec_id"].to_numpy()
-    sure = np.zeros(len(a), bool)
-    for start in range(0, len(a), 65536):
-        part = slice(start, start + 65536)
-        sure[part] = np.einsum("ij,ij->i", rows[a[part]], others[b[part]]) >= cosine
-    sure &= ids[a] != other_ids[b]
-    a, b = a[sure], b[sure]
+    found = []
+    for first in range(0, len(rows), QUERIES):
+        near = quantiser.distances(rows[first : first + QUERIES], codes, int(held["list"].iat[0])) <= radius + held["error"].to_numpy()[None, :] + 1e-6
+        a, b = np.nonzero(near)
+        a += first
+        for start in range(0, len(a), 65536):
+            x, y = a[start : start + 65536], b[start : start + 65536]
+            sure = (np.einsum("ij,ij->i", rows[x], others[y]) >= cosine) & (ids[x] != other_ids[y])
+            found.append((x[sure], y[sure]))
+    a, b = (np.concatenate([np.zeros(0, np.int64), *(pair[k] for pair in found)]) for k in (0, 1))
     links = np.bincount(a, held["copies"].to_numpy()[b], len(ids)).astype(np.int64)
     # One link per vector is enough for the components: to the smallest id that this block joins it with.
     nodes, place = np.unique(np.concatenate([ids, other_ids[b]]), return_inverse=True)
@@ -142,7 +146,7 @@ def _links(group: pd.DataFrame, quantiser: Quantiser, cosine: float) -> pd.DataF
     return pd.DataFrame({"vec_id": nodes, "links": np.bincount(place[: len(ids)], links, len(nodes)).astype(np.int64), "hub": nodes[hub]})
 
 
-def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, sample: int = 20_000, per_list: int = 400) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, sample: int = 20_000, per_list: int = 4000) -> DataFrame:
     """vec_id, n_links, component_id and kept for each row of ``vectors`` (vec_id long, embedding array).
 
     n_links counts the other rows with a cosine of at least ``cosine``;
