@@ -31,7 +31,10 @@ def usable(vectors: DataFrame) -> DataFrame:
 
 def unit_rows(column: pa.Array | pd.Series) -> np.ndarray:
     """The vectors as rows of length 1, in double precision."""
-    rows = np.stack([np.asarray(x, np.float64) for x in (column.to_pylist() if isinstance(column, pa.Array) else column)])
+    if isinstance(column, pa.Array):
+        rows = np.asarray(column.flatten(), np.float64).reshape(len(column), -1)
+    else:
+        rows = np.stack([np.asarray(x, np.float64) for x in column])
     rows /= np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
@@ -75,78 +78,102 @@ class Quantiser:
         error = sum(((rest[:, p] - book[codes[:, k]]) ** 2).sum(axis=1) for k, (p, book) in enumerate(zip(self.parts, self.books, strict=True)))
         return codes.astype(np.uint8), np.sqrt(error)
 
-    def distances(self, queries: np.ndarray, codes: np.ndarray, home: int) -> np.ndarray:
-        """Distances from whole queries to coded vectors of one list, summed from a table per subspace."""
+    def squared(self, queries: np.ndarray, codes: np.ndarray, home: int) -> np.ndarray:
+        """Squared distances of the coded vectors of one list (rows) from whole queries (columns), summed from a table per subspace."""
         rest = queries - self.centres[home]
-        tables = [squared_distances(rest[:, p], book) for p, book in zip(self.parts, self.books, strict=True)]
-        return np.sqrt(sum(table[:, codes[:, k]] for k, table in enumerate(tables)))
+        tables = [squared_distances(book, rest[:, p]).astype(np.float32) for p, book in zip(self.parts, self.books, strict=True)]
+        total = tables[0][codes[:, 0]]
+        for k, table in enumerate(tables[1:], start=1):
+            total += table[codes[:, k]]
+        return total
 
-    def probes(self, rows: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-        """(row, list) for every list that can hold a vector within ``radius`` of the row.
+    def probes(self, rows: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(row, list) for the lists up to the row's own that can hold a vector linked with it, and every row's own list.
 
         A vector is in the list of its nearest centre, so it lies on that centre's
-        side of the plane midway to the row's own; the row's distance from that plane decides.
+        side of the plane midway to the row's own; a list is probed when this plane
+        is within ``reach`` of the row. Of two linked vectors, the one in the later list finds the other.
         """
         away = squared_distances(rows, self.centres)
         homes = away.argmin(axis=1)
         between = np.sqrt(squared_distances(self.centres, self.centres))[homes]
-        return np.nonzero(away - away[np.arange(len(rows)), homes][:, None] <= 2 * radius * between + 1e-9)
+        near = away - away[np.arange(len(rows)), homes][:, None] <= 2 * reach * between + 1e-9
+        return *np.nonzero(near & (np.arange(len(self.centres)) <= homes[:, None])), homes
 
 
-def _place(batches: Iterable[pa.RecordBatch], quantiser: Quantiser, radius: float) -> Iterator[pa.RecordBatch]:
+def link_reach(rows: np.ndarray, radius: float, deviations: float) -> float:
+    """How far a link of length ``radius`` goes along one direction, at most.
+
+    Differences between linked vectors spread over the directions as the vectors
+    do. The widest direction's share of the variance gives the standard deviation, and
+    ``deviations`` of it are allowed for; in few dimensions that is the whole radius.
+    """
+    variances = np.linalg.eigvalsh(np.atleast_2d(np.cov(rows, rowvar=False))) if len(rows) > 1 else np.ones(1)
+    return radius * min(1.0, deviations * float(np.sqrt(variances[-1] / max(variances.sum(), 1e-12))))
+
+
+def _place(batches: Iterable[pa.RecordBatch], quantiser: Quantiser, reach: float) -> Iterator[pa.RecordBatch]:
     """For each vector one row in its own list, with codes, and one as a query in each list to probe."""
     for batch in batches:
         if not batch.num_rows:
             continue
         rows = unit_rows(batch["embedding"])
-        homes = squared_distances(rows, quantiser.centres).argmin(axis=1)
+        probing, lists, homes = quantiser.probes(rows, reach)
         codes, errors = quantiser.encode(rows, homes)
-        probing, lists = quantiser.probes(rows, radius)
         source = np.concatenate([np.arange(len(rows)), probing])
         is_query = np.arange(len(source)) >= len(rows)
         packed = pa.array([None if q else codes[k].tobytes() for k, q in zip(source, is_query, strict=True)], pa.binary())
         taken = batch.take(pa.array(source))
+        placed = np.concatenate([homes, lists])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([homes, lists]), pa.int32()), pa.array(is_query), taken["vec_id"], taken["copies"], taken["embedding"], packed, pa.array(errors[source])],
-            ["list", "is_query", "vec_id", "copies", "embedding", "codes", "error"],
+            [pa.array(placed, pa.int32()), pa.array(is_query), pa.array(placed != homes[source]), taken["vec_id"], taken["copies"], taken["embedding"], packed, pa.array(errors[source])],
+            ["list", "is_query", "visits", "vec_id", "copies", "embedding", "codes", "error"],
         )
 
 
+def _merge(hub: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``hub`` (each node's smallest known node) after the nodes ``a`` are joined with the nodes ``b``."""
+    while True:
+        low, high = np.minimum(hub[a], hub[b]), np.maximum(hub[a], hub[b])
+        if (low == high).all():
+            return hub
+        np.minimum.at(hub, high, low)
+        while (hub[hub] != hub).any():
+            hub = hub[hub]
+
+
 def _links(group: pd.DataFrame, quantiser: Quantiser, cosine: float) -> pd.DataFrame:
-    """Links between a block of queries and a block of a list, summed per query."""
+    """Links between a block of queries and a block of a list, summed per vector.
+
+    A query from another list counts a link for both ends; within a list both ends are queries.
+    One link per vector is enough for the components: to the smallest id that this block joins it with.
+    """
     query, held = group[group["is_query"]], group[~group["is_query"]]
     if query.empty or held.empty:
         return pd.DataFrame({"vec_id": [], "links": [], "hub": []}).astype("int64")
     codes = np.frombuffer(b"".join(held["codes"]), np.uint8).reshape(len(held), -1)
     rows, others = unit_rows(query["embedding"]), unit_rows(held["embedding"])
-    radius = np.sqrt(2 - 2 * cosine)
-    ids, other_ids = query["vec_id"].to_numpy(), held["vec_id"].to_numpy()
-    found = []
+    # The slack covers the rounding of the tables.
+    limit = ((np.sqrt(2 - 2 * cosine) + held["error"].to_numpy() + 1e-3) ** 2).astype(np.float32)[:, None]
+    nodes, place = np.unique(np.concatenate([query["vec_id"], held["vec_id"]]), return_inverse=True)
+    query_node, held_node = place[: len(rows)], place[len(rows) :]
+    query_copies, held_copies = query["copies"].to_numpy() * query["visits"].to_numpy(), held["copies"].to_numpy()
+    links, hub = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for first in range(0, len(rows), QUERIES):
-        near = quantiser.distances(rows[first : first + QUERIES], codes, int(held["list"].iat[0])) <= radius + held["error"].to_numpy()[None, :] + 1e-6
-        a, b = np.nonzero(near)
+        b, a = np.nonzero(quantiser.squared(rows[first : first + QUERIES], codes, int(held["list"].iat[0])) <= limit)
         a += first
         for start in range(0, len(a), 65536):
             x, y = a[start : start + 65536], b[start : start + 65536]
-            sure = (np.einsum("ij,ij->i", rows[x], others[y]) >= cosine) & (ids[x] != other_ids[y])
-            found.append((x[sure], y[sure]))
-    a, b = (np.concatenate([np.zeros(0, np.int64), *(pair[k] for pair in found)]) for k in (0, 1))
-    links = np.bincount(a, held["copies"].to_numpy()[b], len(ids)).astype(np.int64)
-    # One link per vector is enough for the components: to the smallest id that this block joins it with.
-    nodes, place = np.unique(np.concatenate([ids, other_ids[b]]), return_inverse=True)
-    hub = np.arange(len(nodes))
-    while True:
-        low = np.minimum(hub[place[a]], hub[place[len(ids) + np.arange(len(b))]])
-        new = hub.copy()
-        np.minimum.at(new, place[a], low)
-        np.minimum.at(new, place[len(ids) + np.arange(len(b))], low)
-        if (new == hub).all():
-            break
-        hub = new
-    return pd.DataFrame({"vec_id": nodes, "links": np.bincount(place[: len(ids)], links, len(nodes)).astype(np.int64), "hub": nodes[hub]})
+            sure = (np.einsum("ij,ij->i", rows[x], others[y]) >= cosine) & (query_node[x] != held_node[y])
+            x, y = x[sure], y[sure]
+            np.add.at(links, query_node[x], held_copies[y])
+            np.add.at(links, held_node[y], query_copies[x])
+            hub = _merge(hub, query_node[x], held_node[y])
+    found = (links > 0) | (hub != np.arange(len(nodes)))
+    return pd.DataFrame({"vec_id": nodes[found], "links": links[found], "hub": nodes[hub[found]]})
 
 
-def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, sample: int = 20_000, per_list: int = 4000) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, sample: int = 20_000, per_list: int = 1000, deviations: float = 4.0) -> DataFrame:
     """vec_id, n_links, component_id and kept for each row of ``vectors`` (vec_id long, embedding array).
 
     n_links counts the other rows with a cosine of at least ``cosine``;
@@ -154,9 +181,11 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, sample: int
     direction (null, zero, or with a null or non-finite component) are linked with nothing.
 
     Equal vectors are compared once. Centres and codebooks are fitted on up to
-    ``sample`` vectors; all vectors are indexed. Probes and the error bound of
-    the codes follow from the radius, so no link is lost, and cosines of the
-    remaining pairs are computed from the original vectors in double precision.
+    ``sample`` vectors; all vectors are indexed. The codes' error bound loses no
+    link, and cosines of the remaining pairs are computed from the original vectors
+    in double precision. Lists are probed as far as ``link_reach`` says: four
+    deviations miss fewer than one in 10,000 links, and infinitely many miss none
+    but compare nearly all lists when vectors have many dimensions.
     Rows that share a vec_id count as one vector with several values.
     """
     kept = usable(vectors.select("vec_id", "embedding")).where("vec_id is not null")
@@ -166,13 +195,13 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, sample: int
     if not count:
         return alone
     chosen = classes.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").toPandas()["embedding"]
-    quantiser = Quantiser.fit(unit_rows(chosen), max(1, min(count // per_list, sample // 40)))
-    radius = float(np.sqrt(2 - 2 * cosine))
-    schema = "list int, is_query boolean, vec_id long, copies long, embedding array<double>, codes binary, error double"
-    doubles = classes.select("vec_id", "copies", F.col("embedding").cast("array<double>").alias("embedding"))
-    placed = doubles.mapInArrow(lambda it: _place(it, quantiser, radius), schema)
+    fitted = unit_rows(chosen)
+    quantiser = Quantiser.fit(fitted, max(1, min(count // per_list, sample // 10)))
+    reach = link_reach(fitted, float(np.sqrt(2 - 2 * cosine)), deviations)
+    kind = classes.schema["embedding"].dataType.simpleString()
+    schema = f"list int, is_query boolean, visits boolean, vec_id long, copies long, embedding {kind}, codes binary, error double"
+    placed = classes.select("vec_id", "copies", "embedding").mapInArrow(lambda it: _place(it, quantiser, reach), schema)
     placed = stable(placed)
-    blocks = F.ceil(F.count("*") / BLOCK).cast("int")
     sizes = placed.groupBy("list").agg(
         F.greatest(F.ceil(F.sum((~F.col("is_query")).cast("int")) / BLOCK), F.lit(1)).cast("int").alias("held_blocks"),
         F.greatest(F.ceil(F.sum(F.col("is_query").cast("int")) / BLOCK), F.lit(1)).cast("int").alias("query_blocks"),
@@ -180,7 +209,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, sample: int
     rows = placed.join(F.broadcast(sizes), "list")
     own = lambda count: F.pmod(F.xxhash64("vec_id", "embedding"), F.col(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    columns = ["list", "is_query", "vec_id", "copies", "embedding", "codes", "error"]
+    columns = ["list", "is_query", "visits", "vec_id", "copies", "embedding", "codes", "error"]
     queries = rows.where("is_query").select(*columns, own("query_blocks").alias("query_block"), every("held_blocks").alias("held_block"))
     held = rows.where("not is_query").select(*columns, every("query_blocks").alias("query_block"), own("held_blocks").alias("held_block"))
     links = stable(queries.union(held).groupBy("list", "query_block", "held_block").applyInPandas(
