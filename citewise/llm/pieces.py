@@ -201,7 +201,9 @@ _LIVE: dict[int, Transducer] = {}
 def _transducer(model: PieceModel) -> Transducer:
     """One transducer per worker process and model, so that later tasks find its words."""
     key = hash((len(model.ids), model.merges, model.prefix, *list(model.scores.items())[:100]))
-    return _LIVE.setdefault(key, Transducer(model))
+    if key not in _LIVE:
+        _LIVE[key] = Transducer(model)
+    return _LIVE[key]
 
 
 def _encode(batches: Iterable[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
