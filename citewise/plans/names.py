@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, StringType
 
 from citewise.functions import text
 from citewise.functions.similarity import blocking_keys, token_set_score
-from citewise.tables import small_side
+from citewise.tables import small_side, stable
 
 LOW_SCORE = 70
 MATCH_SCORE = 80
@@ -88,4 +88,5 @@ def fuzzy_fallback_join(tickets: DataFrame, roster_lines: DataFrame, min_score:
     keyed = tickets.withColumn(
         "_name", F.when(~F.col("assignment_found"), _initial_last("officer_first_name", "officer_last_name"))
     )
-    return keyed.join(small_side(best), "_name", "left").drop("_name")
+    # Written once, so that checking its size does not score all pairs a second time.
+    return keyed.join(small_side(stable(best)), "_name", "left").drop("_name")

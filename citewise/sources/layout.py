@@ -15,7 +15,6 @@ from citewise.functions import text
 from citewise.operators import conform, court, history
 from citewise.tables import small_side
 
-HEADER_SEARCH_ROWS = 10
 SUMMARY, ETICKET, COURT = "SUMMARY", "ETICKET", "COURT"
 
 # Export header names and the table columns they fill.
@@ -37,18 +36,13 @@ def _has(cells: F.Column, name: str) -> F.Column:
 
 
 def route_by_layout(raw: DataFrame) -> DataFrame:
-    """Per file: its layout and header row (the first of the first rows that names one)."""
-    head = raw.where(F.col("row_no") < HEADER_SEARCH_ROWS)
+    """Per file: its layout, header row (the first row that names one, however far down) and number of rows."""
     summary = _has(F.col("cells"), "Count of TICKET_NUMBER") & _has(F.col("cells"), "Month_Year")
     eticket = _has(F.col("cells"), "Ticket Number")
-    marked = head.select(
-        "file", "row_no",
-        F.when(summary, F.lit(1)).when(eticket, F.lit(2)).alias("_kind"),
-    ).where(F.col("_kind").isNotNull())
-    first = marked.groupBy("file").agg(F.min(F.struct("row_no", "_kind")).alias("h"))
-    files = raw.groupBy("file").agg(F.count(F.lit(1)).alias("rows"))
-    j = files.join(first, "file", "left")
-    return j.select(
+    marked = raw.select("file", "row_no", F.when(summary, F.lit(1)).when(eticket, F.lit(2)).alias("_kind"))
+    header = F.when(F.col("_kind").isNotNull(), F.struct("row_no", "_kind"))
+    files = marked.groupBy("file").agg(F.min(header).alias("h"), F.count(F.lit(1)).alias("rows"))
+    return files.select(
         "file",
         F.when(F.col("h._kind") == 1, SUMMARY).when(F.col("h._kind") == 2, ETICKET).otherwise(COURT).alias("layout"),
         F.col("h.row_no").alias("header_row"),
