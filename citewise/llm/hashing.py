@@ -19,8 +19,12 @@ _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 
 def byte_batches(batches: Iterable[pa.RecordBatch], size: str | None = None) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``BATCH_BYTES`` of text and one text more at most; ``size`` may name a column with the texts' bytes."""
+    """Cut batches so that each holds about ``BATCH_BYTES`` of text and one text more at most; ``size`` may name a column with the texts' bytes.
+
+    Arrow keeps what it frees for later use. That is given back with every batch, as workers stay alive between tasks.
+    """
     for batch in batches:
+        pa.default_memory_pool().release_unused()
         if batch.num_rows == 0:
             continue
         lengths = batch[size] if size else pc.fill_null(pc.binary_length(batch["text"]), 0)
@@ -29,6 +33,8 @@ def byte_batches(batches: Iterable[pa.RecordBatch], size: str | None = None) ->
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:], strict=False):
             yield batch.slice(start, end - start)
+        del batch, lengths
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -14,7 +14,7 @@ from citewise.llm.lines import dedupe_lines
 from citewise.llm.mixing import mix_report
 from citewise.llm.neighbours import nearest_vectors
 from citewise.llm.passages import repeated_passages
-from citewise.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from citewise.llm.pieces import PieceModel, encode_and_decode
 from citewise.llm.quality import learn_quality, score_quality
 from citewise.llm.token_files import read_token_index, write_token_files
 from citewise.llm.vectors import near_duplicate_vectors
@@ -44,7 +44,7 @@ def encoded_pieces(spark: SparkSession, tables: str) -> DataFrame:
     piece_ids are the ids; text_crc32 is the checksum of the text that decoding gives back.
     """
     model = PieceModel.load(tokenizer_path("piece_bpe_32k.model"))
-    decoded = decode_pieces(encode_pieces(read_table(spark, tables, "documents"), model), model)
+    decoded = encode_and_decode(read_table(spark, tables, "documents"), model)
     return decoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), F.crc32("text").alias("text_crc32"), "piece_ids")
 
 

@@ -235,3 +235,9 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """Add the text that piece_ids stand for; null ids give an empty text."""
     rows = encoded.select("doc_id", "piece_ids")
     return rows.mapInArrow(lambda it: _decode(it, model), "doc_id long, piece_ids array<int>, text string")
+
+
+def encode_and_decode(documents: DataFrame, model: PieceModel) -> DataFrame:
+    """``decode_pieces`` of ``encode_pieces`` in one pass: ids go from one to the other within a worker."""
+    rows = documents.select("doc_id", "text")
+    return rows.mapInArrow(lambda it: _decode(_encode(it, model), model), "doc_id long, piece_ids array<int>, text string")
