@@ -4,7 +4,9 @@ Monthly exports use ';' in some years and ',' in others, may start with a
 byte-order mark, and hold the odd short or over-long line. All files are read
 in one text scan. Each file's header line decides its delimiter (';' when it
 holds more ';' than ','), lines are split on that delimiter outside quotes, fields are named by the file's own header, short lines are padded
-with nulls and lines with more fields than the header are dropped.
+with nulls and lines with more fields than the header are dropped;
+``count_malformed_lines`` reports both per file. A file with bytes that are not
+UTF-8 is read as Latin-1.
 
 Line numbers are exact without moving the lines: rows of one file block are
 contiguous in the scan, so a line's number is the count of lines in earlier
@@ -62,24 +64,28 @@ def _fields(value, sep: str) -> F.Column:
     return F.transform(parts, unquote)
 
 
-def read_exports(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Export rows of every CSV under ``folder`` in the ticket_exports layout.
+def _decoded(value, is_utf8) -> F.Column:
+    """Text of a line, whose bytes the text scan leaves as they are."""
+    return F.when(is_utf8, value).otherwise(F.decode(value.cast("binary"), "ISO-8859-1"))
 
-    ``source_file`` is the path relative to ``root`` (default: ``folder``);
-    ``file_row`` is the line number (the header is line 1); ``loaded_at`` is null.
-    """
+
+def _split_lines(spark: SparkSession, folder: str, root: str | None) -> DataFrame:
+    """Every line that holds a row: source_file, file_row, _cells, and the _names and _width of its file's header."""
     lines = _lines(spark, folder)
     # One summary per block: its line count, first id and first line; the file's header (the first line of
     # its first block) rides on every block row, so one join brings offsets and header, and the text is
     # scanned once for the summary and once for the rows.
     stats = lines.groupBy("path", "blk").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"), F.min_by("value", "_mid").alias("_line0")
+        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"), F.min_by("value", "_mid").alias("_line0"),
+        F.bool_and(F.is_valid_utf8("value")).alias("_valid"),
     )
     w = Window.partitionBy("path").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+    whole_file = Window.partitionBy("path")
+    stats = stats.withColumn("_utf8", F.bool_and("_valid").over(whole_file))
     summary = stats.select(
-        "path", "blk", "_first",
+        "path", "blk", "_first", "_utf8",
         F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"),
-        F.regexp_replace(F.min_by("_line0", "blk").over(Window.partitionBy("path")), f"^{BOM}", "").alias("_header"),
+        F.regexp_replace(_decoded(F.min_by("_line0", "blk").over(whole_file), F.col("_utf8")), f"^{BOM}", "").alias("_header"),
     ).withColumn(
         "_sep", F.when(F.length(F.regexp_replace("_header", "[^;]", "")) > F.length(F.regexp_replace("_header", "[^,]", "")), ";").otherwise(",")
     )
@@ -92,13 +98,32 @@ def read_exports(spark: SparkSession, folder: str, root: str | None = None) -> D
     line_no = F.col("_before") + (F.col("_mid") - F.col("_first")) + 1
     # Blank lines count for numbering but hold no row.
     body = j.withColumn("file_row", line_no.cast("int")).where((F.col("file_row") > 1) & (F.col("value") != ""))
+    body = body.withColumn("value", _decoded(F.col("value"), F.col("_utf8")))
     cells = F.when(F.col("_sep") == ";", _fields(F.col("value"), ";")).otherwise(_fields(F.col("value"), ","))
-    body = body.withColumn("_cells", cells).where(F.size("_cells") <= F.col("_width"))
     base = re.escape((root or folder).rstrip("/").removeprefix("file:"))
     source = F.regexp_replace(F.regexp_replace(F.col("path"), r"^file:", ""), f"^{base}/", "")
+    return body.select(source.alias("source_file"), "file_row", cells.alias("_cells"), "_names", "_width")
+
+
+def read_exports(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Export rows of every CSV under ``folder`` in the ticket_exports layout.
+
+    ``source_file`` is the path relative to ``root`` (default: ``folder``);
+    ``file_row`` is the line number (the header is line 1); ``loaded_at`` is null.
+    """
+    body = _split_lines(spark, folder, root).where(F.size("_cells") <= F.col("_width"))
     pos = {h: F.array_position("_names", F.lit(h)) for h in EXPORT_HEADERS}
     return body.select(
-        source.alias("source_file"), "file_row",
+        "source_file", "file_row",
         *[F.when(pos[h] > 0, F.try_element_at("_cells", pos[h].cast("int"))).alias(c) for h, c in EXPORT_HEADERS.items()],
         F.lit(None).cast("timestamp").alias("loaded_at"),
     )
+
+
+def count_malformed_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Per file with such lines: short_lines (padded by ``read_exports``) and long_lines (dropped by it)."""
+    lines = _split_lines(spark, folder, root)
+    short, long = (F.count_if(x).alias(name) for x, name in (
+        (F.size("_cells") < F.col("_width"), "short_lines"), (F.size("_cells") > F.col("_width"), "long_lines"),
+    ))
+    return lines.groupBy("source_file").agg(short, long).where("short_lines + long_lines > 0")
