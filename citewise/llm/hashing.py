@@ -18,8 +18,8 @@ _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 
-def byte_batches(batches: Iterable[pa.RecordBatch], size: str | None = None) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``BATCH_BYTES`` of text and one text more at most; ``size`` may name a column with the texts' bytes.
+def byte_batches(batches: Iterable[pa.RecordBatch], size: str | None = None, most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``most`` bytes of text and one text more at most; ``size`` may name a column with the texts' bytes.
 
     Arrow keeps what it frees for later use. That is given back with every batch, as workers stay alive between tasks.
     """
@@ -29,7 +29,7 @@ def byte_batches(batches: Iterable[pa.RecordBatch], size: str | None = None) ->
             continue
         lengths = batch[size] if size else pc.fill_null(pc.binary_length(batch["text"]), 0)
         sizes = np.asarray(lengths.to_numpy(zero_copy_only=False), np.int64)
-        group = (np.cumsum(sizes) - sizes) // BATCH_BYTES
+        group = (np.cumsum(sizes) - sizes) // most
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:], strict=False):
             yield batch.slice(start, end - start)

@@ -8,15 +8,18 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citewise.llm.alignment import align_tokenizers
 from citewise.llm.jaccard import near_duplicates
 from citewise.llm.language import learn_languages, predict_language
 from citewise.llm.lines import dedupe_lines
+from citewise.llm.long_repeats import remove_long_repeats
 from citewise.llm.mixing import mix_report
 from citewise.llm.neighbours import nearest_vectors
 from citewise.llm.passages import repeated_passages
 from citewise.llm.pieces import PieceModel, encode_and_decode
 from citewise.llm.quality import learn_quality, score_quality
 from citewise.llm.token_files import read_token_index, write_token_files
+from citewise.llm.vector_codes import compress_vectors
 from citewise.llm.vectors import near_duplicate_vectors
 from citewise.tables import read_table, shared_folder
 
@@ -94,3 +97,20 @@ def token_files(spark: SparkSession, tables: str) -> DataFrame:
     path = f"{shared_folder(spark)}/token-ids-{uuid.uuid4()}"
     write_token_files(read_table(spark, tables, "documents"), path, tokenizer_path("word_bpe_49k.json"))
     return read_token_index(spark, path)
+
+
+def aligned_tokenizers(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer line up in every text, and how common their links are."""
+    documents = read_table(spark, tables, "documents")
+    return align_tokenizers(documents, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+
+
+def unrepeated_text(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every text without the strings of 200 bytes that start anywhere else too, as sizes and a digest."""
+    left = remove_long_repeats(read_table(spark, tables, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector as four one-byte codes, with codebooks of 256 entries that four rounds fit to all vectors."""
+    return compress_vectors(read_table(spark, tables, "embeddings"))
