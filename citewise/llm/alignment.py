@@ -5,14 +5,15 @@ that cover the same bytes, and every pair of ids within a group is linked. The
 cuts come from the spans that the libraries report; a token that holds part of
 a character, or a byte of one, ends where its decoded bytes end.
 
-Neither tokenizer joins text across a blank that follows a printable ASCII
-character, so texts are cut there and each different stretch of a block of
-documents is aligned once.
+Neither tokenizer joins a printable ASCII character with a blank or line break
+after it, nor a letter or digit with a comma or full stop after it. Texts are cut
+there, and each different stretch is aligned once.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -28,11 +29,13 @@ from tokenizers import Tokenizer
 from citewise.llm.hashing import SpanHash, byte_batches, text_bytes
 from citewise.tables import shared_folder
 
-# Text of the documents that share one table of stretches and pairs.
-BLOCK_BYTES = 1 << 22
+# Text of the documents that share one table of stretches and pairs. Hashing takes 16 bytes for each byte up to the next power of two.
+BLOCK_BYTES = 1_900_000
 # Characters that are encoded in one call.
 JOINED = 1 << 12
 MARK = "▁"
+# Neighbouring characters that belong to different tokens on both sides.
+JOINS = re.compile(r"[!-~][ \n]|[A-Za-z0-9][,.]")
 
 BLOCKS = (
     "part int, block int, doc_id array<long>, n_a array<int>, n_b array<int>, n_groups array<int>, n_links array<int>, "
@@ -86,6 +89,8 @@ class Aligner:
         self._b = sentencepiece.SentencePieceProcessor(model_proto=model)
         names = [self._b.id_to_piece(k) for k in range(self._b.get_piece_size())]
         self._b_bytes = [bytes([int(x[3:5], 16)]) if self._b.is_byte(k) else x.replace(MARK, " ").encode() for k, x in enumerate(names)]
+        if any(re.search(r"[!-~][\n▁]|[A-Za-z0-9][,.]", name) for k, name in enumerate(names) if not self._b.is_byte(k)):
+            raise ValueError("pieces that join words with blanks, line breaks, commas or full stops after them are not supported")
         self._a_sizes, self._b_sizes = (np.array([len(x) for x in side], np.int64) for side in (self._a_bytes, self._b_bytes))
 
     def _side_a(self, text: str, to_byte: np.ndarray) -> tuple[np.ndarray, np.ndarray, bool]:
@@ -104,24 +109,26 @@ class Aligner:
 
     def _tokens(self, texts: list[str]) -> Iterator[tuple]:
         """Ids and ends of both sides for runs of joined texts, with the texts' own ends; (None, ends) for a text that isn't spelled."""
-        whole = "".join(texts)
+        # B adds a blank to what it encodes, so other beginnings get a word before them that is taken off again.
+        head = "" if texts[0][0] == " " else " a"
+        whole = head + "".join(texts)
         raw = np.frombuffer(whole.encode(), np.uint8)
         to_byte = np.append(np.flatnonzero((raw & 0xC0) != 0x80), len(raw))
-        ends = to_byte[np.cumsum([len(x) for x in texts])]
+        ends = to_byte[len(head) + np.cumsum([len(x) for x in texts])]
         a, b = self._side_a(whole, to_byte), self._side_b(whole, to_byte)
         if a[2] and b[2] and np.isin(ends, a[1]).all() and np.isin(ends, b[1]).all():
-            yield a[:2], b[:2], ends
+            yield *((ids[stops > len(head)], stops[stops > len(head)] - len(head)) for ids, stops, _ in (a, b)), ends - len(head)
         elif len(texts) == 1:
-            yield None, None, ends
+            yield None, None, ends - len(head)
         else:
             yield from self._tokens(texts[: len(texts) // 2])
             yield from self._tokens(texts[len(texts) // 2 :])
 
     def align(self, texts: list[str]) -> Alignment:
-        """Align texts that each start with a blank. Neighbours are encoded together where that changes no token."""
+        """Align texts as they stand within a longer text. Neighbours are encoded together where that changes no token."""
         runs, size = [[]], 0
         for text in texts:
-            if runs[-1] and (size > JOINED or not " " < runs[-1][-1][-1] < "\x7f"):
+            if runs[-1] and (size > JOINED or not JOINS.match(runs[-1][-1][-1] + text[0])):
                 runs.append([])
                 size = 0
             runs[-1].append(text)
@@ -148,7 +155,7 @@ def nothing() -> Alignment:
 class Remembered:
     """Alignments of the stretches that a worker met before, found by their hash. At ``MOST`` stretches it starts afresh."""
 
-    MOST = 750_000
+    MOST = 600_000
 
     def __init__(self, aligner: Aligner):
         self._aligner = aligner
@@ -202,18 +209,25 @@ def _grouped(a: np.ndarray, ends_a: np.ndarray, b: np.ndarray, ends_b: np.ndarra
     return Alignment(spelled, counts(ends_a), counts(ends_b), n_groups, _sums(in_a * in_b, offsets), links, groups)
 
 
-def stretches(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every stretch, without the blank before it, and for each text the number of stretches before it."""
+def stretches(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every stretch without the blank before it, whether it has one, and for each text the number of stretches before it.
+
+    A text's first stretch always has a blank, which both tokenizers put in front.
+    """
+    before, after = raw[:-1], raw[1:]
+    letter = (before | 32) - np.uint8(97) < 26
+    digit = before - np.uint8(48) < 10
     cut = np.zeros(len(raw) + 1, bool)
-    cut[1:-1] = (raw[1:] == 32) & (raw[:-1] > 32) & (raw[:-1] < 127)
-    cut[bounds[1:] - 1] = False
+    cut[1:-1] = ((before > 32) & (before < 127) & ((after == 32) | (after == 10))) | ((letter | digit) & ((after == 44) | (after == 46)))
+    last = bounds[1:] - 1
+    cut[last[raw[last] == 32] if len(raw) else last[:0]] = False
     full = bounds[:-1][np.diff(bounds) > 0]
     cut[full] = True
     starts = np.flatnonzero(cut[:-1])
     ends = np.append(starts[1:], len(raw))[: len(starts)]
-    blank = np.ones(len(starts), np.int64)
-    blank[np.searchsorted(starts, full)] = 0
-    return starts + blank, ends, np.searchsorted(starts, bounds)
+    first = np.isin(starts, full)
+    blank = (raw[starts] == 32) & ~first
+    return starts + blank, ends, blank | first, np.searchsorted(starts, bounds)
 
 
 def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -231,11 +245,11 @@ def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _align_block(known: Remembered, batch: pa.RecordBatch) -> list:
     """The columns of ``BLOCKS`` from doc_id on, for one batch of documents."""
     raw, bounds = text_bytes(batch["text"])
-    starts, ends, firsts = stretches(raw, bounds)
-    keys = SpanHash(raw).of(starts, ends) + (ends - starts).astype(np.uint64)
+    starts, ends, spaced, firsts = stretches(raw, bounds)
+    keys = SpanHash(raw).of(starts, ends) + (2 * (ends - starts) + spaced).astype(np.uint64)
     keys, first, which = np.unique(keys, return_index=True, return_inverse=True)
-    starts, ends = starts[first].tolist(), ends[first].tolist()
-    found = known.align(keys, lambda k: " " + raw[starts[k] : ends[k]].tobytes().decode())
+    starts, ends, spaced = starts[first].tolist(), ends[first].tolist(), spaced[first].tolist()
+    found = known.align(keys, lambda k: " " * spaced[k] + raw[starts[k] : ends[k]].tobytes().decode())
     whole = _sums(~found.spelled[which], firsts) == 0
     kept = np.repeat(whole, np.diff(firsts))
     which, counts = which[kept], np.where(whole, np.diff(firsts), 0)

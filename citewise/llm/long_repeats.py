@@ -249,7 +249,8 @@ def repeated_spans(documents: DataFrame, least: int = LEAST, searched_together:
     """
     found = documents.mapInArrow(lambda it: _find_anchors(it, least), "doc_id long, tie long, key long, context long, first int, windows int")
     keys = found.groupBy("key").agg(F.count("*").alias("held"), (F.min("context") == F.max("context")).alias("alike")).where("held > 1")
-    found = _written(found.join(keys, "key"))
+    # Written first, so that the join can split the partition of an anchor that very many texts hold.
+    found = _written(found.join(_written(keys), "key"))
 
     place = F.struct("doc_id", "tie", "first", "windows")
     contexts = found.where("not alike").groupBy("key", "context").agg(F.count("*").alias("copies"), F.max("held").alias("held"), F.min(place).alias("place"))
