@@ -3,7 +3,7 @@ windowing, de-duplication, numbering and source unions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -220,6 +220,41 @@ def dedupe_tickets(tix: DataFrame, order: list[str] = DEDUPE_ORDER) -> DataFrame
     return firsts.select(*tix.columns).unionByName(tix.where(F.col("ticket_number").isNull()))
 
 
+def restatement_history(tix: DataFrame) -> DataFrame:
+    """How each month's ticket total grew from one monthly report to the next.
+
+    Reports are dated the first of every month from the first one after the
+    earliest load to the first one after the latest, and cover the 13 months before
+    them. A ticket row is counted from the first report that is dated after its
+    load and covers its month, as new if it is the row that ``dedupe_tickets`` keeps
+    and as repeated otherwise. Undated rows are left out.
+
+    Rows are reduced to counts per month and first report before anything is
+    joined, so every later step works on a few hundred rows.
+    """
+    rows = tix.select("ticket_number", "issue_date", *DEDUPE_ORDER)
+    after_load = lambda c: F.add_months(F.trunc(c, "MM"), 1)
+    loads = rows.agg(after_load(F.min("loaded_at")).alias("first"), after_load(F.max("loaded_at")).alias("last")).where("first is not null")
+    reports = loads.select(F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("report_date"))
+    back = F.sequence(F.add_months("report_date", -13), F.add_months("report_date", -1), F.expr("interval 1 month"))
+    covered = reports.select("report_date", F.explode(back).alias("month"))
+
+    def counted(frame: DataFrame, name: str) -> DataFrame:
+        dated = frame.where(F.col("issue_date").isNotNull())
+        first_report = F.greatest(after_load("loaded_at"), F.add_months(F.trunc("issue_date", "MM"), 1))
+        return dated.groupBy(F.trunc("issue_date", "MM").alias("month"), first_report.alias("report_date")).agg(F.count("*").alias(name))
+
+    counts = covered.join(counted(rows, "_all"), ["month", "report_date"], "left").join(counted(dedupe_tickets(rows), "_kept"), ["month", "report_date"], "left")
+    so_far = Window.partitionBy("month").orderBy("report_date")
+    added, new = F.coalesce("_all", F.lit(0)), F.coalesce("_kept", F.lit(0))
+    total = F.sum(added).over(so_far)
+    return counts.select(
+        "report_date", dates.month_key("month").alias("year_month_key"), total.alias("tickets"),
+        F.when(F.row_number().over(so_far) > 1, total - added).alias("previous_tickets"),
+        new.alias("new_tickets"), (added - new).alias("repeated_tickets"),
+    )
+
+
 def cutover_union(court: DataFrame, tix: DataFrame, as_of: str = "2026-01-15", cutover: str = "2025-03-01") -> DataFrame:
     """Court tickets before the cutover and e-tickets from it on, inside the window."""
     cut = F.lit(cutover).cast("date")

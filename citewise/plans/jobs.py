@@ -647,7 +647,7 @@ def append_new_log_rows(spark: SparkSession, path: str, run_ts: str = DEFAULT_RU
     """Append the staged window's drone-patrol tickets to the patrol log; returns the rows appended.
 
     The log is kept under the output root and starts as a copy of the given
-    patrol log. A ticket whose trimmed summons number is logged already is not
+    patrol log. A ticket whose trimmed logged number is logged already is not
     appended again, so a rerun appends nothing.
     """
     from citewise.operators import dfr
@@ -658,3 +658,49 @@ def append_new_log_rows(spark: SparkSession, path: str, run_ts: str = DEFAULT_RU
     publish.seed_once(t.read_table(spark, path, t.PATROL_LOG), log_dir)
     staged = pipelines.staged_tickets(spark, path, run_ts=run_ts)
     return publish.append_new_log_rows(dfr.project_dfr_log(staged.where(dfr.is_dfr_row(staged))), log_dir)
+
+
+def refresh_patrol_log(spark: SparkSession, path: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Status and fine of every patrol log entry from its ticket's latest export, and how each entry matched.
+
+    Publishes the refreshed log and the entries without one clear ticket under the output root.
+    """
+    from citewise.operators import dfr
+    from citewise.plans import publish
+
+    log = t.read_table(spark, path, t.PATROL_LOG)
+    refreshed = t.stable(dfr.refresh_log(log, inputs.tickets(spark, path)))
+    out, version = publish.output_root(spark), publish.version_name(run_ts)
+    publish.publish_snapshot(refreshed.select(*log.columns), f"{out}/refreshed_patrol_log", version)
+    publish.publish_snapshot(refreshed.where("match != 'FOUND'").select(*log.columns, "match"), f"{out}/unmatched_patrol_log", version)
+    return refreshed.select("log_id", "ticket_number", "match", F.col("logged_status").alias("status"), "fine_amount", "changed")
+
+
+def assignment_timeline(spark: SparkSession, path: str) -> DataFrame:
+    """Each officer's display name and bureau over time, without gaps."""
+    from citewise.operators import timeline
+
+    rules, windows = t.read_table(spark, path, t.STATIC_OVERRIDES), t.read_table(spark, path, t.DATED_OVERRIDES)
+    return timeline.assignment_timeline(inputs.roster_dim(spark, path), rules, windows)
+
+
+def restatement_history(spark: SparkSession, path: str) -> DataFrame:
+    """Why a month's total differs between monthly reports: tickets and repeats that arrived since the one before."""
+    return history.restatement_history(inputs.tickets(spark, path))
+
+
+def track_ticket_status(spark: SparkSession, path: str) -> DataFrame:
+    """Current status and fine of every ticket, from the export table read as a stream.
+
+    State is kept under the output root, per input folder, so a rerun reads only files that are new.
+    """
+    import zlib
+
+    from citewise.plans import publish
+    from citewise.streaming import ticket_status
+
+    store = f"{publish.output_root(spark)}/ticket_status/{zlib.crc32(path.rstrip('/').encode()):08x}"
+    # A table may be one file. Streams take a single file only as a pattern, hence the braces.
+    exports = f"{path.rstrip('/')}/{{{t.TICKET_EXPORTS}}}.parquet"
+    ticket_status.start_status_stream(spark, exports, store).awaitTermination()
+    return ticket_status.read_ticket_status(spark, store)

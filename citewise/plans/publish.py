@@ -139,7 +139,7 @@ def seed_once(df: DataFrame, log_dir: str) -> bool:
     return True
 
 
-def append_new_log_rows(new_rows: DataFrame, log_dir: str, keys: tuple[str, ...] = ("summons_number", "log_date")) -> DataFrame:
+def append_new_log_rows(new_rows: DataFrame, log_dir: str, keys: tuple[str, ...] = ("logged_number", "log_date")) -> DataFrame:
     """Append rows whose trimmed number and date (nulls included) are not logged yet; returns the rows appended.
 
     Of ``keys``, the columns that both tables have are compared. A log with a

@@ -3,7 +3,7 @@
 Export rows dropped into a landing folder are read with Structured Streaming.
 Each micro-batch is attributed exactly as the staging job does (roster, static
 overrides, dated windows) and its drone-patrol tickets are appended to the log
-unless their summons number is already there. A retried batch therefore adds
+unless their logged number is already there. A retried batch therefore adds
 nothing twice, and the stream's checkpoint records which files were consumed.
 """
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # The tables this library reads.
 TICKET_EXPORTS = "ticket_exports"
@@ -62,8 +63,8 @@ TABLE_SCHEMAS = {
         "conflict_family string, personnel_count int"
     ),
     PATROL_LOG: (
-        "log_id bigint, log_date date, log_time string, summons_number string, location string, statute string, "
-        "dfr_operator string, issuing_officer string, summons_status string, dfr_unit_id string, oca string, "
+        "log_id bigint, log_date date, log_time string, logged_number string, location string, statute string, "
+        "dfr_operator string, issuing_officer string, logged_status string, dfr_unit_id string, oca string, "
         "notes string, violation_type string, fine_amount decimal(18,2)"
     ),
     METRIC_CELLS: "cell_id bigint, sheet string, tracked_item string, month_label string, value_text string",
@@ -71,8 +72,13 @@ TABLE_SCHEMAS = {
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<root>/<name>.parquet``, with its declared schema when it has one."""
+    """Read table ``name`` stored as ``<root>/<name>.parquet``, with its declared schema when it has one.
+
+    The patrol log's columns are taken by position, as logs name them differently.
+    """
     reader = spark.read
+    if name == PATROL_LOG:
+        return reader.parquet(f"{root.rstrip('/')}/{name}.parquet").toDF(*StructType.fromDDL(TABLE_SCHEMAS[name]).names)
     if name in TABLE_SCHEMAS:
         reader = reader.schema(TABLE_SCHEMAS[name])
     return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")

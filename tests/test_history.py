@@ -132,17 +132,17 @@ def test_rebuild_and_month_keep_late_and_undated_tickets(spark, small, out_dir):
 
 
 def test_log_append_adds_nothing_on_rerun(spark, out_dir):
-    rows = spark.createDataFrame([("000001", 1), ("000002", 2), ("000002", 3)], "summons_number string, v int")
+    rows = spark.createDataFrame([("000001", 1), ("000002", 2), ("000002", 3)], "logged_number string, v int")
     log = f"{out_dir}/log"
     assert publish.append_new_log_rows(rows, log).count() == 3
-    again = spark.createDataFrame([(" 000001", 4), ("000003", 5)], "summons_number string, v int")
+    again = spark.createDataFrame([(" 000001", 4), ("000003", 5)], "logged_number string, v int")
     assert publish.append_new_log_rows(again, log).count() == 1
     assert publish.append_new_log_rows(again, log).count() == 0
     assert spark.read.parquet(log).count() == 4
 
 
 def test_log_append_keeps_one_row_without_key(spark, out_dir):
-    rows = spark.createDataFrame([(None, 1), ("000001", 2)], "summons_number string, v int")
+    rows = spark.createDataFrame([(None, 1), ("000001", 2)], "logged_number string, v int")
     log = f"{out_dir}/log"
     assert publish.append_new_log_rows(rows, log).count() == 2
     assert publish.append_new_log_rows(rows, log).count() == 0

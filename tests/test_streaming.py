@@ -21,10 +21,10 @@ def test_stream_appends_new_tickets_once(spark, small, out_dir):
     jan.write.parquet(os.path.join(landing, "b3"))
     start_log_stream(spark, landing, small, log, ckpt).awaitTermination()
     staged = attribute(dec.unionByName(jan), spark, small)
-    want = dfr.project_dfr_log(staged.where(dfr.is_dfr_row(staged))).select("summons_number").distinct().count()
+    want = dfr.project_dfr_log(staged.where(dfr.is_dfr_row(staged))).select("logged_number").distinct().count()
     got = spark.read.parquet(log)
     assert first > 0
-    assert got.select("summons_number").distinct().count() == want
+    assert got.select("logged_number").distinct().count() == want
     assert got.count() >= first
     start_log_stream(spark, landing, small, log, ckpt).awaitTermination()
     assert spark.read.parquet(log).count() == got.count()
