@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -21,10 +22,10 @@ _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 def byte_batches(batches: Iterable[pa.RecordBatch], size: str | None = None, most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``most`` bytes of text and one text more at most; ``size`` may name a column with the texts' bytes.
 
-    Arrow keeps what it frees for later use. That is given back with every batch, as workers stay alive between tasks.
+    Arrow and the C library keep what is freed for later use. That is given back with every batch, as workers stay alive between tasks.
     """
     for batch in batches:
-        pa.default_memory_pool().release_unused()
+        give_back_memory()
         if batch.num_rows == 0:
             continue
         lengths = batch[size] if size else pc.fill_null(pc.binary_length(batch["text"]), 0)
@@ -34,7 +35,15 @@ def byte_batches(batches: Iterable[pa.RecordBatch], size: str | None = None, mos
         for start, end in zip(cuts, cuts[1:], strict=False):
             yield batch.slice(start, end - start)
         del batch, lengths
+    give_back_memory()
+
+
+def give_back_memory() -> None:
+    """Return unused memory of this worker to the system; only the GNU C library has a call for its own part."""
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

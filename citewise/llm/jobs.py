@@ -89,7 +89,8 @@ def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
 
 def unrepeated_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line, exactly or within two byte edits."""
-    return dedupe_lines(read_table(spark, tables, "documents")).select("doc_id", "n_lines", "n_dropped", "text")
+    documents = read_table(spark, tables, "documents").select("doc_id", "text")
+    return dedupe_lines(documents).select("doc_id", "n_lines", "n_dropped", "text")
 
 
 def token_files(spark: SparkSession, tables: str) -> DataFrame:

@@ -177,9 +177,11 @@ def _search(batches: Iterable[pa.RecordBatch], count: int) -> Iterator[pa.Record
             for part in np.array_split(np.arange(len(queries)), -(-len(queries) // 500)):
                 ids = graph.search(unit_rows(pd.Series(list(queries[part]))))
                 scores = np.where(ids >= 0, exact_cosines(queries[part], original[ids]), -np.inf)
-                best = np.argsort(-scores, axis=1, kind="stable")[:, : 2 * count + 2]
+                best = np.argsort(-scores, axis=1, kind="stable")
+                # What ties with the last place stays, so that ids decide below.
+                last = np.take_along_axis(scores, best[:, min(2 * count + 1, best.shape[1] - 1)][:, None], axis=1)
                 for k, order in zip(part, best, strict=True):
-                    near = [(-scores[k - part[0], c], m) for c in order if ids[k - part[0], c] >= 0
+                    near = [(-scores[k - part[0], c], m) for c in order if ids[k - part[0], c] >= 0 and scores[k - part[0], c] >= last[k - part[0], 0]
                             for m in members[starts[ids[k - part[0], c]] : ends[ids[k - part[0], c]]] if m != query_ids[k]]
                     found += [(query_ids[k], m, -s) for s, m in sorted(near)[:count]]
             columns = list(zip(*found, strict=True)) or [[], [], []]

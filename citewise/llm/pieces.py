@@ -31,6 +31,8 @@ MARK = "▁"
 NEVER = float("-inf")
 # Ids that are decoded together.
 DECODED_IDS = 500_000
+# Pairs of pieces whose border is remembered.
+MOST_BORDERS = 300_000
 # Weight of reading a character as bytes: more than any path over pieces.
 BYTES_COST = 1e9
 
@@ -167,6 +169,8 @@ class Transducer:
 
         Texts are cut before blanks and around line breaks, which no piece spans, and each different stretch is searched once.
         """
+        if len(self._borders) > MOST_BORDERS:
+            self._borders.clear()
         raw, bounds = text_bytes(texts)
         if not len(raw):
             return np.zeros(0, np.uint32), np.zeros(len(bounds), np.int64)
