@@ -41,6 +41,11 @@ def strip_zeros(c: str | Column) -> Column:
     return F.nullif(F.regexp_replace(col_of(c), r"^0+", ""), F.lit(""))
 
 
+def integer_text(c: str | Column) -> Column:
+    """Cut at the first '.' and without leading zeros, '0' if it is only zeros; an empty result is null."""
+    return F.nullif(F.regexp_replace(cut_at_dot(c), r"^0+(?=.)", ""), F.lit(""))
+
+
 BADGE_MODES = ("trim", "digits", "cut", "first_run", "numeric")
 
 

@@ -17,7 +17,7 @@ from citewise.tables import small_side
 # Ticket columns a static rule may test, by the name the rule uses.
 CONDITION_COLUMNS = [
     "ticket_number", "badge", "officer_name_raw", "violation_number", "violation_description",
-    "type", "status", "source_file",
+    "type", "status", "source_file", "issue_date", "fine_amount", "file_row", "year_month_key", "ticket_count",
 ]
 
 
@@ -49,7 +49,7 @@ def _condition_value(name: F.Column) -> F.Column:
     """Upper-cased value of the ticket column a rule names; an unknown name fails the job."""
     out = F.when(name.isNull(), F.lit(None).cast("string"))
     for c in CONDITION_COLUMNS:
-        out = out.when(name == c, F.upper(F.col(c)))
+        out = out.when(name == c, F.upper(F.col(c).cast("string")))
     return out.otherwise(F.raise_error(F.concat(F.lit("override rule names an unknown column: "), name)))
 
 

@@ -124,17 +124,18 @@ def join_on_key_variants(exports: DataFrame, roster: DataFrame) -> DataFrame:
     The roster is indexed under its raw, padded and integer forms (largest
     ref_number wins a collision); each ticket tries raw, zero-stripped, padded,
     integer and padded integer, and the first form found wins. Each try is a
-    broadcast lookup on the small index, so tickets are never shuffled.
+    broadcast lookup on the small index, so tickets are never shuffled. Blank
+    badges have no forms.
     """
-    raw = text.strip("badge_number")
-    integer = badges.strip_zeros(badges.cut_at_dot(raw))
+    raw = text.clean("badge_number")
+    integer = badges.integer_text(raw)
     forms = roster.where(F.col("badge_number").isNotNull()).select(
         "ref_number", F.explode(F.array(raw, badges.pad_to(raw), integer)).alias("key")
     ).where(F.col("key").isNotNull())
     index = small_side(forms.groupBy("key").agg(F.max("ref_number").alias("ref")))
 
-    t = text.strip("officer_id")
-    t_int = badges.strip_zeros(badges.cut_at_dot(t))
+    t = text.clean("officer_id")
+    t_int = badges.integer_text(t)
     tries = [
         ("RAW", t),
         ("STRIPPED", badges.strip_zeros(t)),

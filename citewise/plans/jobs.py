@@ -51,7 +51,12 @@ def scan_window_files(spark: SparkSession, path: str, as_of: str = "2026-01-15")
     )
 
 
-def read_court_report(spark: SparkSession, path: str) -> DataFrame:
+def read_court_report(spark: SparkSession, path: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Typed court ticket rows. How many rows of each file had too few cells is published under the output root."""
+    from citewise.plans import publish
+
+    short = court.short_row_report(inputs.court_cells(spark, path))
+    publish.publish_snapshot(short, f"{publish.output_root(spark)}/court_short_rows", publish.version_name(run_ts))
     return inputs.court_rows(spark, path)
 
 

@@ -23,6 +23,11 @@ LEFT JOIN (
             WHEN 'status' THEN t.status
             WHEN 'type' THEN t.type
             WHEN 'badge' THEN t.badge
+            WHEN 'issue_date' THEN CAST(t.issue_date AS VARCHAR)
+            WHEN 'fine_amount' THEN CAST(t.fine_amount AS VARCHAR)
+            WHEN 'file_row' THEN CAST(t.file_row AS VARCHAR)
+            WHEN 'year_month_key' THEN CAST(t.year_month_key AS VARCHAR)
+            WHEN 'ticket_count' THEN CAST(t.ticket_count AS VARCHAR)
             WHEN 'source_file' THEN t.source_file END), upper(s.condition_contains)), FALSE)
   ) x
   GROUP BY x.source_file, x.file_row

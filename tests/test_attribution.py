@@ -112,3 +112,21 @@ def test_key_variants_take_first_form_found(spark):
     assert got[2] == (7, "INTEGER")
     assert got[3] == (9, "STRIPPED")  # '42' is indexed by lines 8 and 9 (as integer text); the larger ref wins
     assert got[4] == (None, None)
+
+
+def test_zero_badges_match_as_integers_and_blank_ones_never(spark):
+    people = roster_df(spark, [roster_row(1, "00"), roster_row(2, " "), roster_row(3, "0417")])
+    rows = exports(spark, [export_row(file_row=k, officer_id=x) for k, x in enumerate(["0", "00.0", "", None, "417.0"], start=1)])
+    got = {r.file_row: (r.matched_ref_number, r.matched_form) for r in roster.join_on_key_variants(rows, people).collect()}
+    assert got == {1: (1, "RAW"), 2: (1, "INTEGER"), 3: (None, None), 4: (None, None), 5: (3, "INTEGER")}
+
+
+def test_a_rule_may_test_any_conformed_column(spark):
+    from citewise import tables as t
+
+    conditions = [("issue_date", "2025-12-01"), ("fine_amount", "50."), ("file_row", "1"), ("year_month_key", "202512"), ("ticket_count", "1")]
+    tix = conform.tickets(exports(spark, [export_row(file_row=1, officer_id="417", violation_date="12/01/2025", penalty="50")]))
+    for column, phrase in conditions:
+        rules = spark.createDataFrame([(1, "417", column, phrase, "RULED", None, 1)], t.TABLE_SCHEMAS[t.STATIC_OVERRIDES])
+        got = overrides.apply_static_overrides(roster.enrich(tix, roster.load_roster(_roster(spark))), rules).first()
+        assert got.officer_display_name == "RULED", column
