@@ -18,6 +18,8 @@ from citewise.tables import small_side
 
 # Ids that share one grammar; a longer document has a grammar of its own.
 BLOCK_IDS = 2_000_000
+# Text whose words are looked up together.
+TEXT_BYTES = 1_900_000
 ROUNDS = 6
 RULES_PER_ROUND = 2048
 LEAST_COUNT = 32
@@ -148,7 +150,7 @@ def _write_blocks(batches: Iterable[pa.RecordBatch], definition: str, vocabulary
     encoder = _ENCODERS.get((hash(definition), end_id)) or WordEncoder(definition, end_id)
     _ENCODERS[hash(definition), end_id] = encoder
     part, block, held, size = TaskContext.get().partitionId(), 0, [], 0
-    for batch in byte_batches(batches):
+    for batch in byte_batches(batches, most=TEXT_BYTES):
         ids, lengths = encoder.encode(batch["text"])
         if held and size + len(ids) > BLOCK_IDS:
             yield _pack(part, block, held, vocabulary)
