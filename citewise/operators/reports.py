@@ -6,6 +6,9 @@ that count rows say so.
 
 from __future__ import annotations
 
+from decimal import Decimal
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from citewise.functions import dates, text
 from citewise.functions.amounts import MONEY
 from citewise.functions.sequence import with_sequence
 from citewise.operators.history import filter_rolling_window
+from citewise.tables import stable
 
 TYPES = ("M", "P", "C")
 
@@ -410,6 +414,36 @@ def baseline_variance(fact: DataFrame, as_of: str = "2026-01-15") -> DataFrame:
     )
 
 
+def explain_month_difference(tickets: DataFrame, month: int = 202512, base_month: int = 202412, share: float = 0.01) -> DataFrame:
+    """Which bureaus, types and officers account for the difference between two months' tickets.
+
+    From officers up to all tickets, a group is listed if what it adds to the difference,
+    without the groups listed inside it, is at least ``share`` of the base month's tickets.
+    What stays below that counts for the group around it, so the parts (own_part) add up
+    to the whole difference. The row of all tickets (level 0) is always there.
+    """
+    keys = ["wg2", "type", "badge"]
+    in_month, in_base = (F.count_if(F.col("year_month_key") == key) for key in (month, base_month))
+    groups = tickets.where(F.col("year_month_key").isin(month, base_month)).groupBy(*keys).agg(
+        in_month.alias("tickets"), in_base.alias("base_tickets")
+    )
+    groups = stable(groups.withColumn("own_part", F.col("tickets") - F.col("base_tickets")))
+    least = groups.agg(F.coalesce(F.sum("base_tickets"), F.lit(0)) * F.lit(Decimal(str(share)))).scalar()
+    levels = []
+    for level in (3, 2, 1, 0):
+        listed = F.abs("own_part") >= least if level else F.lit(True)
+        unused = [F.lit(None).cast("string").alias(k) for k in keys[level:]]
+        levels.append(groups.where(listed).select(
+            F.lit(level).alias("level"), *keys[:level], *unused, "tickets", "base_tickets",
+            (F.col("tickets") - F.col("base_tickets")).alias("difference"), "own_part",
+        ))
+        if level:
+            left = F.when(listed, 0).otherwise(F.col("own_part"))
+            sums = {"tickets": F.col("tickets"), "base_tickets": F.col("base_tickets"), "own_part": left}
+            groups = groups.groupBy(*keys[: level - 1]).agg(*(F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(n) for n, c in sums.items()))
+    return reduce(DataFrame.unionByName, levels)
+
+
 DEFAULT_CONTROL_TOTALS = {"M": 565, "P": 3000, "C": 40}
 
 

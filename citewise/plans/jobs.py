@@ -258,6 +258,11 @@ def baseline_variance(spark: SparkSession, path: str, as_of: str = "2026-01-15")
     return reports.baseline_variance(inputs.fact(spark, path), as_of)
 
 
+def explain_month_difference(spark: SparkSession, path: str, month: int = 202512, base_month: int = 202412, share: float = 0.01) -> DataFrame:
+    """Bureaus, types and officers that account for the difference between two months' ticket totals."""
+    return reports.explain_month_difference(classify.role_rule(inputs.dated(spark, path)), month, base_month, share)
+
+
 def control_totals(spark: SparkSession, path: str, expected: dict[str, int] | None = None) -> DataFrame:
     return reports.control_totals(inputs.fact(spark, path), expected)
 
