@@ -714,3 +714,19 @@ def track_ticket_status(spark: SparkSession, path: str) -> DataFrame:
     exports = f"{path.rstrip('/')}/{{{t.TICKET_EXPORTS}}}.parquet"
     ticket_status.start_status_stream(spark, exports, store).awaitTermination()
     return ticket_status.read_ticket_status(spark, store)
+
+
+def distinct_over_spans(spark: SparkSession, path: str, as_of: str = "2026-01-15") -> DataFrame:
+    """Different officers and ticketed vehicles in every span of window months, from summaries stored per month.
+
+    The summaries are kept under the output root, per input folder, so a rerun reads only export files that are new.
+    """
+    import zlib
+
+    from citewise.plans import publish
+    from citewise.streaming import monthly_distinct
+
+    store = f"{publish.output_root(spark)}/monthly_distinct/{zlib.crc32(path.rstrip('/').encode()):08x}"
+    exports = f"{path.rstrip('/')}/{{{t.TICKET_EXPORTS}}}.parquet"
+    monthly_distinct.start_sketch_stream(spark, exports, store).awaitTermination()
+    return monthly_distinct.distinct_over_spans(monthly_distinct.read_sketches(spark, store), as_of)
