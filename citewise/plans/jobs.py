@@ -730,3 +730,19 @@ def distinct_over_spans(spark: SparkSession, path: str, as_of: str = "2026-01-15
     exports = f"{path.rstrip('/')}/{{{t.TICKET_EXPORTS}}}.parquet"
     monthly_distinct.start_sketch_stream(spark, exports, store).awaitTermination()
     return monthly_distinct.distinct_over_spans(monthly_distinct.read_sketches(spark, store), as_of)
+
+
+def live_month_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Tickets and fines per month, type and status, each ticket in its latest state, from the export table read as a stream.
+
+    Totals are kept under the output root, per input folder, so a rerun reads only export files that are new.
+    """
+    import zlib
+
+    from citewise.plans import publish
+    from citewise.streaming import month_totals
+
+    store = f"{publish.output_root(spark)}/month_totals/{zlib.crc32(path.rstrip('/').encode()):08x}"
+    exports = f"{path.rstrip('/')}/{{{t.TICKET_EXPORTS}}}.parquet"
+    month_totals.start_totals_stream(spark, exports, store).awaitTermination()
+    return month_totals.read_month_totals(spark, store)
