@@ -9,6 +9,8 @@ distinct name pairs only.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
@@ -34,6 +36,25 @@ def ratio(a: str, b: str) -> int:
     return int(200 * lcs_length(a, b) / total + 0.5)
 
 
+def alike_groups(names: list[str], threshold: int) -> list[int]:
+    """A group number per name; names whose ratio reaches ``threshold``, directly or through others, share one.
+
+    Two names are only compared while they are in different groups and have enough
+    characters in common, in any order, to reach the threshold.
+    """
+    group = list(range(len(names)))
+    letters = [Counter(n) for n in names]
+    for i, name in enumerate(names):
+        for j in range(i):
+            if group[i] == group[j]:
+                continue
+            total = len(name) + len(names[j])
+            if int(200 * (letters[i] & letters[j]).total() / total + 0.5) >= threshold and ratio(name, names[j]) >= threshold:
+                joined, kept = group[i], group[j]
+                group = [kept if g == joined else g for g in group]
+    return group
+
+
 def token_set_ratio(a: str | None, b: str | None) -> int | None:
     if a is None or b is None:
         return None

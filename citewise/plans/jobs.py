@@ -746,3 +746,17 @@ def live_month_totals(spark: SparkSession, path: str) -> DataFrame:
     exports = f"{path.rstrip('/')}/{{{t.TICKET_EXPORTS}}}.parquet"
     month_totals.start_totals_stream(spark, exports, store).awaitTermination()
     return month_totals.read_month_totals(spark, store)
+
+
+def bureau_level_shifts(spark: SparkSession, path: str, min_days: int = 14) -> DataFrame:
+    """Stretches of steady daily ticket numbers per bureau, and how much each differs from the one before."""
+    from citewise.operators import levels
+
+    return levels.bureau_level_shifts(inputs.dated(spark, path), min_days)
+
+
+def badge_holders(spark: SparkSession, path: str, threshold: int = 70) -> DataFrame:
+    """The persons whose last names the tickets of each badge carry, and when."""
+    from citewise.operators import holders
+
+    return holders.badge_holders(inputs.tickets(spark, path), inputs.roster_dim(spark, path), threshold)
