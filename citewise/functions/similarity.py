@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -74,24 +75,38 @@ def token_set_score(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="Int32")
 
 
-def blocking_keys(s: str | None) -> list[str]:
-    """Keys such that two names scoring at least 80 always share one.
+def name_grams(s: str | None) -> list[str]:
+    """The character pairs of a name's different words, each word between spaces; repeats are numbered.
 
-    Names sharing a token share that token's key. Otherwise the score is
-    ratio(t1, t2) of the sorted token strings; a ratio of 80 needs an LCS of at
-    least 0.4 * (len1 + len2), which forces a shared character bigram whenever
-    len1 + len2 > 5 (an LCS of L breaks at most len - L adjacent pairs on each
-    side, and L - 1 > (len1 - L) + (len2 - L) then). Very short strings go to
-    one bucket of their own.
+    The words' order doesn't matter. There is one pair more than the words, joined
+    by single spaces, have characters.
     """
-    if s is None:
-        return []
-    toks = sorted(set(s.upper().split()))
-    if not toks:
-        return []
-    joined = " ".join(toks)
-    keys = [f"T:{t}" for t in toks]
-    keys += [f"B:{joined[i:i + 2]}" for i in range(len(joined) - 1)]
-    if len(joined) <= 5:
-        keys.append("S:")
-    return sorted(set(keys))
+    seen = Counter()
+    found = []
+    for word in sorted(set((s or "").upper().split())):
+        padded = f" {word} "
+        for i in range(len(padded) - 1):
+            pair = padded[i:i + 2]
+            seen[pair] += 1
+            found.append(f"{pair}{seen[pair]}")
+    return found
+
+
+# Below this score two names may match without a character pair in common.
+LEAST_GRAM_SCORE = 68
+
+
+def shared_grams_needed(a: Column, b: Column, score: int) -> Column:
+    """How many ``name_grams`` two names of ``a`` and ``b`` characters share at least when their token-set score reaches ``score``.
+
+    Either the shared words alone make up enough of the shorter name, and all their
+    pairs are shared. Or the names have a common subsequence of enough characters:
+    with the spaces at both ends it has two more, and each character left out of it
+    breaks one of its neighbouring pairs at most.
+    """
+    if score < LEAST_GRAM_SCORE:
+        raise ValueError(f"names scoring under {LEAST_GRAM_SCORE} need not share a character pair")
+    # Scores are rounded, so half a point less is enough.
+    half, shorter = 2 * score - 1, F.least(a, b)
+    words, common = F.ceil(half * shorter / (400 - half)) + 1, F.ceil(half * (a + b) / 400)
+    return F.when(common <= shorter, F.least(words, 3 * common - a - b + 1)).otherwise(words)

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from citewise.functions import text
-from citewise.functions.similarity import blocking_keys, token_set_score
+from citewise.functions.similarity import name_grams, shared_grams_needed, token_set_score
 from citewise.tables import small_side, stable
 
 LOW_SCORE = 70
@@ -45,8 +45,8 @@ def name_agreement_report(spark, path: str) -> DataFrame:
 
 
 @F.pandas_udf(ArrayType(StringType()))
-def _keys_udf(names: pd.Series) -> pd.Series:
-    return names.map(lambda s: blocking_keys(s if isinstance(s, str) else None))
+def _grams(names: pd.Series) -> pd.Series:
+    return names.map(name_grams)
 
 
 def _initial_last(first, last) -> F.Column:
@@ -55,17 +55,39 @@ def _initial_last(first, last) -> F.Column:
     return F.when(f.isNotNull() & lst.isNotNull(), F.upper(F.concat(F.substring(f, 1, 1), F.lit(" "), lst)))
 
 
+def candidate_pairs(names: DataFrame, others: DataFrame, min_score: int = MATCH_SCORE) -> DataFrame:
+    """Pairs of ``names`` and ``others`` (columns _name and _rname, no repeats) that may score ``min_score``; none that does is missing.
+
+    Names that similar share a number of character pairs that follows from their
+    lengths. So they meet when only each name's rarest pairs are joined, leaving
+    out one fewer than it must share, and are kept when they share enough in all.
+    """
+    size = F.size("_grams") - 1
+    # Names over twice as long can only match through whole words, whose number of pairs does not depend on the longer name.
+    least = F.array_min(F.transform(F.sequence(F.lit(1), 2 * size), lambda other: shared_grams_needed(size, other, min_score)))
+    grams = others.select("_rname", _grams("_rname").alias("_grams"))
+    frequency = grams.select(F.explode("_grams").alias("_gram")).groupBy("_gram").agg(F.count("*").alias("_n"))
+
+    def rarest(side: DataFrame, name: str) -> DataFrame:
+        keyed = side.select(name, "_grams", least.alias("_least"), F.explode("_grams").alias("_gram")).join(small_side(frequency), "_gram", "left")
+        place = F.row_number().over(Window.partitionBy(name).orderBy(F.coalesce("_n", F.lit(0)), "_gram"))
+        return keyed.withColumn("_place", place).where(F.col("_place") <= F.size("_grams") - F.col("_least") + 1).select("_gram", name, "_grams")
+
+    met = rarest(names.select("_name", _grams("_name").alias("_grams")), "_name").join(
+        small_side(rarest(grams, "_rname").withColumnRenamed("_grams", "_rgrams")), "_gram"
+    )
+    enough = shared_grams_needed(size, F.size("_rgrams") - 1, min_score)
+    return met.where(F.size(F.array_intersect("_grams", "_rgrams")) >= enough).select("_name", "_rname").distinct()
+
+
 def fuzzy_fallback_join(tickets: DataFrame, roster_lines: DataFrame, min_score: int = MATCH_SCORE) -> DataFrame:
     """Tickets that miss on badge take the best roster line by 'initial last-name' similarity.
 
-    Candidate pairs come from an equi-join on blocking keys that every pair
-    scoring at least ``min_score`` shares (see ``blocking_keys``), so no pair that
-    could match is missed and no cross product is formed: each distinct missed
-    name is paired only with roster lines, at most once per line after the
-    distinct, so candidates grow linearly with distinct names. Distinct names are
-    scored once; the best line per name (highest score, then smallest
-    ref_number) joins back. Adds ``fuzzy_ref_number``, ``fuzzy_display_name`` and
-    ``fuzzy_score`` (null when nothing reaches the threshold).
+    Only distinct names that share enough rare character pairs are scored (see
+    ``candidate_pairs``), so no match is missed and no cross product is formed.
+    The best line per name (highest score, then smallest ref_number) joins back.
+    Adds ``fuzzy_ref_number``, ``fuzzy_display_name`` and ``fuzzy_score`` (null
+    when nothing reaches the threshold).
     """
     misses = tickets.where(~F.col("assignment_found")).select(
         _initial_last("officer_first_name", "officer_last_name").alias("_name")
@@ -74,11 +96,7 @@ def fuzzy_fallback_join(tickets: DataFrame, roster_lines: DataFrame, min_score:
         "ref_number", _initial_last("first_name", "last_name").alias("_rname"),
         F.coalesce(text.clean("proposed_display"), F.col("standard_name")).alias("_rdisplay"),
     ).where(F.col("_rname").isNotNull())
-    mk = misses.select("_name", F.explode(_keys_udf("_name")).alias("_key"))
-    rk = lines.select("ref_number", "_rname", "_rdisplay", F.explode(_keys_udf("_rname")).alias("_key"))
-    # The roster side (a dimension: a few keys per line) is broadcast behind its size check, so a common
-    # bigram never gathers the missed names in one task; each name meets at most every roster line once.
-    pairs = mk.join(small_side(rk), "_key").select("_name", "_rname").distinct()
+    pairs = candidate_pairs(misses, lines.select("_rname").distinct(), min_score)
     scores = pairs.withColumn("_score", token_set_score("_name", "_rname")).where(F.col("_score") >= min_score)
     best_line = scores.join(lines, "_rname")
     best = best_line.groupBy("_name").agg(

@@ -1,12 +1,12 @@
 """Name similarity, the last-name audit and the fuzzy fallback join."""
 
 import itertools
+import random
 
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import pytest
 
-from citewise.functions.similarity import blocking_keys, lcs_length, ratio, token_set_ratio
-from citewise.plans.names import fuzzy_fallback_join
+from citewise.functions.similarity import lcs_length, ratio, token_set_ratio
+from citewise.plans.names import candidate_pairs, fuzzy_fallback_join
 from tests.rows import roster as roster_df
 from tests.rows import roster_row
 
@@ -25,15 +25,23 @@ def test_token_set_ignores_order_and_repeats():
     assert token_set_ratio("  ", "X") is None
 
 
-words = st.text(alphabet="ABCDE ", min_size=1, max_size=9)
+@pytest.mark.parametrize("min_score", [68, 80, 95])
+def test_no_pair_that_reaches_the_score_is_left_out(spark, min_score):
+    rng = random.Random(min_score)
+    short = ["A B", "AB", "BA", "ABC", "A BC", "CBA", "AA", "A", "A A", "B A B"]
+    drawn = ["".join(rng.choices("ABCDE ", k=rng.randint(3, 14))) for _ in range(250)]
+    near = [n[:i] + rng.choice("ABC ") + n[i + 1:] for n in drawn[:100] for i in [rng.randrange(len(n))]]
+    names = sorted({n for n in short + drawn + near if n.strip()})
+    left, right = (spark.createDataFrame([(n,) for n in names], c) for c in ("_name string", "_rname string"))
+    found = {tuple(r) for r in candidate_pairs(left, right, min_score).collect()}
+    missed = [(a, b) for a, b in itertools.product(names, names) if (a, b) not in found and token_set_ratio(a, b) >= min_score]
+    assert not missed
 
 
-@settings(max_examples=300, deadline=None)
-@given(words, words)
-def test_pairs_scoring_80_share_a_blocking_key(a, b):
-    score = token_set_ratio(a, b)
-    if score is not None and score >= 80:
-        assert set(blocking_keys(a)) & set(blocking_keys(b))
+def test_too_low_a_score_is_refused(spark):
+    names = spark.createDataFrame([("A B", "A B")], "_name string, _rname string")
+    with pytest.raises(ValueError):
+        candidate_pairs(names.select("_name"), names.select("_rname"), 60)
 
 
 def test_fallback_join_equals_brute_force(spark):
@@ -60,10 +68,3 @@ def test_fallback_join_equals_brute_force(spark):
         want = (-best[1], best[0]) if best and best[0] >= 80 else (None, None)
         assert got[t.file_row] == want
 
-
-def test_blocking_keys_cover_all_pairs_of_a_small_alphabet():
-    names = ["A B", "AB", "BA", "ABC", "A BC", "CBA", "AA", "A"]
-    for a, b in itertools.product(names, names):
-        s = token_set_ratio(a, b)
-        if s is not None and s >= 80:
-            assert set(blocking_keys(a)) & set(blocking_keys(b))
