@@ -27,7 +27,8 @@ def score_name_agreement(attributed: DataFrame) -> DataFrame:
     rows = attributed.withColumns({"_xn": F.when(F.col("assignment_found"), exported), "_rn": F.when(F.col("assignment_found"), rostered)})
     pairs = rows.where(F.col("_xn").isNotNull() & F.col("_rn").isNotNull()).select("_xn", "_rn").distinct()
     scored = pairs.withColumn("last_name_fuzzy_score", token_set_score("_xn", "_rn"))
-    return rows.join(small_side(scored), ["_xn", "_rn"], "left").drop("_xn", "_rn")
+    # Written once, so that checking its size does not read the tickets and score all names a second time.
+    return rows.join(small_side(stable(scored)), ["_xn", "_rn"], "left").drop("_xn", "_rn")
 
 
 def name_agreement_report(spark, path: str) -> DataFrame:

@@ -22,7 +22,7 @@ ETL_VERSION = "CITEWISE_ETICKET_1"
 
 def staged_tickets(
     spark: SparkSession, path: str, as_of: str = "2026-01-15", run_ts: str = "2026-03-01 06:00:00",
-    months: list[int] | None = None, window_dates: bool = False, dedupe: bool = False,
+    months: list[int] | None = None, window_dates: bool = False, dedupe: bool = False, gather_months: bool = False,
 ) -> DataFrame:
     """The production staging chain as one lazy plan.
 
@@ -31,7 +31,8 @@ def staged_tickets(
     score, flag, apply dated overrides, stamp lineage, apply the role rule, and
     add aggregate rows for window months without detail. ``months`` narrows the
     file months; ``window_dates`` also filters rows by date and ``dedupe`` keeps
-    one row per ticket number (both off in production).
+    one row per ticket number (both off in production). ``gather_months`` brings
+    each month's rows together before they are classified, for a partitioned write.
     """
     rdim = roster_dim(spark, path)
     files = history.scan_window_files(exports(spark, path), as_of)
@@ -46,6 +47,8 @@ def staged_tickets(
         tix = history.dedupe_tickets(tix)
     attributed = overrides.apply_static_overrides(roster.enrich(tix, rdim), t.read_table(spark, path, t.STATIC_OVERRIDES))
     audited = score_name_agreement(attributed)
+    if gather_months:
+        audited = audited.hint("rebalance", "year_month_key")
     scored = quality.completeness(audited).withColumns(
         {
             "violation_category": classify.statute_category("statute"),
@@ -69,7 +72,8 @@ def staged_tickets(
     agg = history.one_line_per_month_type(aggregates(spark, path)).where(F.col("year_month_key").isin(*window_keys))
     # Month keys are yyyymm of a parsed date: at most 12 per calendar year (under 120,000 in all), so the
     # broadcast is bounded by the calendar, and counting them first would cost a second scan of the fact.
-    detail_months = F.broadcast(ruled.where(F.col("issue_date").isNotNull()).select("year_month_key").distinct())
+    # Attribution changes neither rows nor dates, so the conformed tickets tell the months.
+    detail_months = F.broadcast(tix.where(F.col("issue_date").isNotNull()).select("year_month_key").distinct())
     gaps = agg.join(detail_months, "year_month_key", "left_anti").drop("row_no").withColumns(
         {"etl_version": F.lit("HISTORICAL_SUMMARY"), "processing_timestamp": F.lit(run_ts).cast("timestamp"),
          "data_source": F.lit("MONTHLY_SUMMARY")}
@@ -97,9 +101,9 @@ def stage_tickets(
 ) -> DataFrame:
     """Stage, publish as a new version, append new drone-patrol log rows; returns the published fact."""
     out = out_dir or publish.output_root(spark)
-    fact = staged_tickets(spark, path, as_of, run_ts)
+    fact = staged_tickets(spark, path, as_of, run_ts, gather_months=True)
     table_dir = f"{out}/staged_tickets"
-    vpath = publish.publish_snapshot(fact, table_dir, publish.version_name(run_ts), checks=failed_checks(run_ts))
+    vpath = publish.publish_snapshot(fact, table_dir, publish.version_name(run_ts), checks=failed_checks(run_ts), gathered=True)
     published = spark.read.parquet(vpath)
     log_dir = f"{out}/patrol_log"
     publish.seed_once(t.read_table(spark, path, t.PATROL_LOG), log_dir)

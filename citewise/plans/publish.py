@@ -1,9 +1,10 @@
 """Publishing staged tables without a table format.
 
 A table folder holds ``versions/<version>/`` (Parquet partitioned by month)
-and ``_latest/`` (a one-row JSON pointer naming the current version). A run
-writes a new version and then switches the pointer, so readers never see a
-half-written table and no job overwrites the path it reads.
+and ``_latest/`` (numbered one-row JSON pointers, of which the highest names the
+current version). A run writes a new version and then adds a pointer, so readers
+never see a half-written table or miss the pointer, and no job overwrites the path
+it reads. Assumes a single writer per table.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def version_name(run_ts: str) -> str:
     return f"v{digits[:8]}T{digits[8:14].ljust(6, '0')}"
 
 
-POINTER = "version string, path string, replaced array<struct<month: bigint, path: string>>"
+POINTER = "number bigint, version string, path string, replaced array<struct<month: bigint, path: string>>"
 
 
 class ChecksFailed(RuntimeError):
@@ -48,7 +49,7 @@ class ChecksFailed(RuntimeError):
 def latest_pointer(spark: SparkSession, table_dir: str) -> dict | None:
     """Version and path that are latest, and the months that are read from paths of their own instead."""
     try:
-        row = spark.read.schema(POINTER).json(f"{table_dir}/_latest").first()
+        row = spark.read.schema(POINTER).json(f"{table_dir}/_latest").orderBy(F.desc_nulls_last("number")).first()
     except AnalysisException:
         return None
     return row.asDict(recursive=True) if row else None
@@ -69,8 +70,10 @@ def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def _switch(spark: SparkSession, table_dir: str, version: str, path: str, replaced: list[dict] | None = None) -> None:
-    row = (version, path, [(r["month"], r["path"]) for r in replaced or []])
-    spark.createDataFrame([row], POINTER).coalesce(1).write.mode("overwrite").json(f"{table_dir}/_latest")
+    before = latest_pointer(spark, table_dir)
+    number = (before["number"] or 0) + 1 if before else 1
+    row = (number, version, path, [(r["month"], r["path"]) for r in replaced or []])
+    spark.createDataFrame([row], POINTER).coalesce(1).write.mode("append").json(f"{table_dir}/_latest")
 
 
 def _new_path(table_dir: str, version: str) -> str:
@@ -80,20 +83,23 @@ def _new_path(table_dir: str, version: str) -> str:
 
 def publish_snapshot(
     df: DataFrame, table_dir: str, version: str, partition_by: str | None = PARTITION_COLUMN,
-    checks: Callable[[DataFrame], list[str]] | None = None,
+    checks: Callable[[DataFrame], list[str]] | None = None, gathered: bool = False,
 ) -> str:
     """Write ``df`` as a new version and point ``_latest`` at it; returns the version path.
 
     Every call writes a folder of its own, so a rerun publishes what it read and
     never touches files being read. ``checks`` names what is wrong with the
     written rows; if anything is, ChecksFailed is raised and the pointer stays.
+    Each partition's rows are gathered first, so that tasks don't write a small file
+    for each of them; a large one is still split. ``gathered`` says that they are.
     """
     spark = df.sparkSession
     path = _new_path(table_dir, version)
-    w = df.write
     if partition_by and partition_by in df.columns:
-        w = w.partitionBy(partition_by)
-    w.parquet(path)
+        rows = df if gathered else df.hint("rebalance", partition_by)
+        rows.write.partitionBy(partition_by).parquet(path)
+    else:
+        df.write.parquet(path)
     failed = checks(spark.read.parquet(path)) if checks else []
     if failed:
         raise ChecksFailed(f"{table_dir} keeps its latest version; {version} failed: {', '.join(failed)}")

@@ -1,6 +1,7 @@
 """History operators: gap filling, expansion, numbering and de-duplication."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import Window
@@ -104,6 +105,26 @@ def test_failed_checks_leave_the_latest_version(spark, out_dir):
     assert [r.id for r in publish.read_latest(spark, table).collect()] == [1]
 
 
+def test_a_stopped_run_leaves_the_latest_version_and_the_next_goes_on(spark, out_dir, monkeypatch):
+    df = spark.createDataFrame([(1, 202501)], "id int, year_month_key int")
+    table = f"{out_dir}/t"
+    publish.publish_snapshot(df, table, "v1")
+    pointers = set(os.listdir(f"{table}/_latest"))
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(publish, "_switch", stop)
+        with pytest.raises(KeyboardInterrupt):
+            publish.publish_snapshot(df.withColumn("id", F.lit(2)), table, "v2")
+    assert [r.id for r in publish.read_latest(spark, table).collect()] == [1]
+    publish.publish_snapshot(df.withColumn("id", F.lit(3)), table, "v3")
+    assert [r.id for r in publish.read_latest(spark, table).collect()] == [3]
+    # The earlier pointer stays while the new one is written, so a reader finds one at any time.
+    assert {p for p in pointers if p.startswith("part-")} < set(os.listdir(f"{table}/_latest"))
+
+
 def test_numbers_have_no_gaps_over_a_million_wide_rows(spark):
     rows = spark.range(1_200_000, numPartitions=16).select(
         F.xxhash64("id").alias("k"), F.concat(F.lit("row "), "id").alias("note"), (F.col("id") % 7).alias("part")
