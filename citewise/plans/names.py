@@ -15,6 +15,12 @@ LOW_SCORE = 70
 MATCH_SCORE = 80
 
 
+def scored_pairs(rows: DataFrame) -> DataFrame:
+    """The similarity of each distinct pair of an exported (_xn) and a roster last name (_rn)."""
+    pairs = rows.where(F.col("_xn").isNotNull() & F.col("_rn").isNotNull()).select("_xn", "_rn").distinct()
+    return pairs.withColumn("last_name_fuzzy_score", token_set_score("_xn", "_rn"))
+
+
 def score_name_agreement(attributed: DataFrame) -> DataFrame:
     """Add ``last_name_fuzzy_score``: how well the exported last name agrees with the roster's.
 
@@ -25,10 +31,8 @@ def score_name_agreement(attributed: DataFrame) -> DataFrame:
     exported = text.clean("officer_last_name")
     rostered = text.clean("roster_last_name")
     rows = attributed.withColumns({"_xn": F.when(F.col("assignment_found"), exported), "_rn": F.when(F.col("assignment_found"), rostered)})
-    pairs = rows.where(F.col("_xn").isNotNull() & F.col("_rn").isNotNull()).select("_xn", "_rn").distinct()
-    scored = pairs.withColumn("last_name_fuzzy_score", token_set_score("_xn", "_rn"))
     # Written once, so that checking its size does not read the tickets and score all names a second time.
-    return rows.join(small_side(stable(scored)), ["_xn", "_rn"], "left").drop("_xn", "_rn")
+    return rows.join(small_side(stable(scored_pairs(rows))), ["_xn", "_rn"], "left").drop("_xn", "_rn")
 
 
 def name_agreement_report(spark, path: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Plan checks: roster joins broadcast, scans prune columns, filters reach the scan,
 and Python runs only where names are scored."""
 
-from citewise.plans import inputs, jobs
+from pyspark.sql import functions as F
+
+from citewise.plans import inputs, jobs, names
 
 
 def _plan(df) -> str:
@@ -33,8 +35,11 @@ def test_no_python_in_plain_operators(spark, small):
 
 
 def test_name_scoring_uses_arrow_batches(spark, small):
-    plan = _plan(jobs.score_name_agreement(spark, small))
+    rows = inputs.enriched(spark, small).withColumns({"_xn": F.col("officer_last_name"), "_rn": F.col("roster_last_name")})
+    plan = _plan(names.scored_pairs(rows))
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
+    # The tickets themselves only join the finished scores.
+    assert "EvalPython" not in _plan(jobs.score_name_agreement(spark, small))
 
 
 def test_enrichment_keeps_row_count(spark, small):
