@@ -3,7 +3,8 @@
 Files are listed and loaded with Spark's ``binaryFile`` source; each task
 unzips its workbooks and reads the sheet XML with the standard library, so a
 folder of workbooks is read in parallel (one workbook is one task's unit: a
-zip archive cannot be split). The result has one row per sheet row:
+zip archive cannot be split). Sheets are parsed row by row, so a task never
+holds a whole one. The result has one row per sheet row:
 (file, sheet, sheet_index, row_no, cells).
 """
 
@@ -13,6 +14,8 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator
+from itertools import batched
+from typing import IO
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -22,6 +25,8 @@ from pyspark.sql import functions as F
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
+# Sheet rows that a task hands over at once.
+CHUNK_ROWS = 2000
 SHEET_ROWS_SCHEMA = "file string, sheet string, sheet_index int, row_no int, cells array<string>"
 
 
@@ -37,14 +42,33 @@ def _text(el) -> str:
     return "".join(t.text or "" for t in el.iter(f"{{{NS['m']}}}t"))
 
 
+def _children(xml: IO[bytes], parent: str, child: str) -> Iterator[ET.Element]:
+    """Each ``child`` right inside ``parent``, as it is read; it is emptied once the next one is asked for."""
+    holder, depth = None, 0
+    for event, el in ET.iterparse(xml, ("start", "end")):
+        if holder is None:
+            if event == "start" and el.tag == f"{{{NS['m']}}}{parent}":
+                holder = el
+        elif event == "start":
+            depth += 1
+        elif depth == 0:
+            holder = None
+        else:
+            depth -= 1
+            if depth == 0:
+                if el.tag == f"{{{NS['m']}}}{child}":
+                    yield el
+                holder.clear()
+
+
 def workbook_rows(content: bytes) -> Iterator[tuple[str, int, int, list[str | None]]]:
     """(sheet, sheet_index, row_no, cells) for every row of every sheet of one workbook."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         names = set(z.namelist())
         shared: list[str] = []
         if "xl/sharedStrings.xml" in names:
-            root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in root.findall("m:si", NS)]
+            with z.open("xl/sharedStrings.xml") as xml:
+                shared = [_text(si) for si in _children(xml, "sst", "si")]
         rels = {}
         if "xl/_rels/workbook.xml.rels" in names:
             for r in ET.fromstring(z.read("xl/_rels/workbook.xml.rels")).findall(f"{{{PKG_REL_NS}}}Relationship"):
@@ -55,35 +79,31 @@ def workbook_rows(content: bytes) -> Iterator[tuple[str, int, int, list[str | No
             part = rels.get(sheet.get(f"{{{REL_NS}}}id"))
             if part not in names:
                 continue
-            data = ET.fromstring(z.read(part)).find("m:sheetData", NS)
-            if data is None:
-                continue
-            for pos, row in enumerate(data.findall("m:row", NS)):
-                row_no = int(row.get("r")) - 1 if row.get("r") else pos
-                cells: list[str | None] = []
-                for i, c in enumerate(row.findall("m:c", NS)):
-                    col = _col_index(c.get("r")) if c.get("r") else i
-                    kind = c.get("t")
-                    if kind == "inlineStr":
-                        value = _text(c.find("m:is", NS))
-                    else:
-                        v = c.find("m:v", NS)
-                        value = None if v is None else v.text or ""
-                        if kind == "s" and value is not None:
-                            value = shared[int(value)]
-                    while len(cells) < col:
-                        cells.append(None)
-                    cells.append(value)
-                yield sheet.get("name"), idx, row_no, cells
+            with z.open(part) as xml:
+                for pos, row in enumerate(_children(xml, "sheetData", "row")):
+                    row_no = int(row.get("r")) - 1 if row.get("r") else pos
+                    cells: list[str | None] = []
+                    for i, c in enumerate(row.findall("m:c", NS)):
+                        col = _col_index(c.get("r")) if c.get("r") else i
+                        kind = c.get("t")
+                        if kind == "inlineStr":
+                            value = _text(c.find("m:is", NS))
+                        else:
+                            v = c.find("m:v", NS)
+                            value = None if v is None else v.text or ""
+                            if kind == "s" and value is not None:
+                                value = shared[int(value)]
+                        while len(cells) < col:
+                            cells.append(None)
+                        cells.append(value)
+                    yield sheet.get("name"), idx, row_no, cells
 
 
 def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        out = []
         for path, content in zip(pdf["path"], pdf["content"]):
-            for sheet, idx, row_no, cells in workbook_rows(bytes(content)):
-                out.append((path, sheet, idx, row_no, cells))
-        yield pd.DataFrame(out, columns=["file", "sheet", "sheet_index", "row_no", "cells"])
+            for rows in batched(workbook_rows(bytes(content)), CHUNK_ROWS):
+                yield pd.DataFrame([(path, *row) for row in rows], columns=["file", "sheet", "sheet_index", "row_no", "cells"])
 
 
 def sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
