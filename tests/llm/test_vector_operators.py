@@ -51,6 +51,12 @@ def test_neighbours_have_high_recall_and_exact_scores(frame, vectors):
     assert found["query_id"].nunique() == 90 and hits >= 0.95 * 450
 
 
+def test_queries_repeated_for_every_graph_are_not_broadcast(frame):
+    found = nearest_vectors(frame, frame.where("vec_id % 10 = 0"))
+    assert len(found.collect()) == 450
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_ties_of_vectors_with_one_direction_go_to_smaller_ids(spark):
     direction = np.arange(1.0, 17.0)
     rows = [(k, (direction * 2.0 ** (k % 7)).tolist(), 0) for k in range(100, 160)] + [(k, np.eye(16)[k].tolist(), 0) for k in range(16)]
