@@ -55,13 +55,18 @@ def _fields(value, sep: str) -> F.Column:
 
     An empty unquoted field is null; a quoted empty field is the empty string.
     """
-    parts = F.split(value, re.escape(sep) + r'(?=(?:[^"]*"[^"]*")*[^"]*$)')
+    plain = F.split(value, re.escape(sep))
+    # A delimiter counts when an even number of quotes follows it. The pieces between quotes, from the last
+    # on, tell that in one pass; a line holds no line break, so that can mark the delimiters that count.
+    marked = F.transform(F.reverse(F.split(value, '"')), lambda x, k: F.when(k % 2 == 0, F.replace(x, F.lit(sep), F.lit("\n"))).otherwise(x))
+    parts = F.split(F.array_join(F.reverse(marked), '"'), "\n")
 
     def unquote(x):
         inner = F.substring(x, 2, F.length(x) - 2)
-        return F.when(x == "", F.lit(None)).when(x.rlike(r'^".*"$'), F.regexp_replace(inner, '""', '"')).otherwise(x)
+        quoted = F.startswith(x, F.lit('"')) & F.endswith(x, F.lit('"')) & (F.length(x) > 1)
+        return F.when(x == "", F.lit(None)).when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(x)
 
-    return F.transform(parts, unquote)
+    return F.when(F.contains(value, F.lit('"')), F.transform(parts, unquote)).otherwise(F.transform(plain, lambda x: F.nullif(x, F.lit(""))))
 
 
 def _decoded(value, is_utf8) -> F.Column:
@@ -70,7 +75,7 @@ def _decoded(value, is_utf8) -> F.Column:
 
 
 def _split_lines(spark: SparkSession, folder: str, root: str | None) -> DataFrame:
-    """Every line that holds a row: source_file, file_row, _cells, and the _names and _width of its file's header."""
+    """Every line that holds a row: source_file, file_row, _cells, and from its file's header the _places of the known columns (0: none) and its _width."""
     lines = _lines(spark, folder)
     # One summary per block: its line count, first id and first line; the file's header (the first line of
     # its first block) rides on every block row, so one join brings offsets and header, and the text is
@@ -93,6 +98,9 @@ def _split_lines(spark: SparkSession, folder: str, root: str | None) -> DataFram
         "_names",
         F.when(F.col("_sep") == ";", _fields(F.col("_header"), ";")).otherwise(_fields(F.col("_header"), ",")),
     ).withColumn("_width", F.size("_names")).drop("_header")
+    # Where a file has each column is found once per block, not per line.
+    places = F.transform(F.array(*map(F.lit, EXPORT_HEADERS)), lambda header: F.array_position("_names", header).cast("int"))
+    summary = summary.withColumn("_places", places).drop("_names")
     _, splits = _listing_bounds(lines)
     j = lines.join(bounded_side(summary, splits), ["path", "blk"])
     line_no = F.col("_before") + (F.col("_mid") - F.col("_first")) + 1
@@ -102,7 +110,7 @@ def _split_lines(spark: SparkSession, folder: str, root: str | None) -> DataFram
     cells = F.when(F.col("_sep") == ";", _fields(F.col("value"), ";")).otherwise(_fields(F.col("value"), ","))
     base = re.escape((root or folder).rstrip("/").removeprefix("file:"))
     source = F.regexp_replace(F.regexp_replace(F.col("path"), r"^file:", ""), f"^{base}/", "")
-    return body.select(source.alias("source_file"), "file_row", cells.alias("_cells"), "_names", "_width")
+    return body.select(source.alias("source_file"), "file_row", cells.alias("_cells"), "_places", "_width")
 
 
 def read_exports(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -112,10 +120,11 @@ def read_exports(spark: SparkSession, folder: str, root: str | None = None) -> D
     ``file_row`` is the line number (the header is line 1); ``loaded_at`` is null.
     """
     body = _split_lines(spark, folder, root).where(F.size("_cells") <= F.col("_width"))
-    pos = {h: F.array_position("_names", F.lit(h)) for h in EXPORT_HEADERS}
-    return body.select(
+    # The outer list of one binds a line's fields to a name; otherwise the line is split anew for every column.
+    placed = lambda cells: F.transform("_places", lambda place: F.when(place > 0, F.try_element_at(cells, place)))
+    return body.withColumn("_values", F.transform(F.array("_cells"), placed)[0]).select(
         "source_file", "file_row",
-        *[F.when(pos[h] > 0, F.try_element_at("_cells", pos[h].cast("int"))).alias(c) for h, c in EXPORT_HEADERS.items()],
+        *[F.col("_values")[k].alias(c) for k, c in enumerate(EXPORT_HEADERS.values())],
         F.lit(None).cast("timestamp").alias("loaded_at"),
     )
 

@@ -18,3 +18,13 @@ def test_every_malformed_line_is_counted(spark, tmp_path):
     (tmp_path / "good.csv").write_text(f"{HEADER}\nE5;a;b\n")
     assert [tuple(r) for r in count_malformed_lines(spark, str(tmp_path)).collect()] == [("bad.csv", 1, 2)]
     assert sorted(r.ticket_number for r in read_exports(spark, str(tmp_path)).collect()) == ["E1", "E2", "E5"]
+
+
+def test_delimiters_within_quotes_are_found_without_looking_ahead(spark, tmp_path):
+    # Made-up lines for the test: quoted delimiters, doubled quotes, empty fields and a quote without an end.
+    lines = ["Ticket Number,Officer Id,Statute", '"a,b","say ""x""",', '"",,"c"', 'd"e,f,g']
+    (tmp_path / "x.csv").write_text("\n".join(lines) + "\n")
+    rows = read_exports(spark, str(tmp_path))
+    got = [(r.ticket_number, r.officer_id, r.statute) for r in rows.orderBy("file_row").collect()]
+    assert got == [("a,b", 'say "x"', None), ("", None, "c"), ('d"e', "f", "g")]
+    assert "(?=" not in rows._jdf.queryExecution().optimizedPlan().toString()
