@@ -523,14 +523,16 @@ def publish_month(spark: SparkSession, path: str, year_month_key: int = 202512,
     """Restage the window from the raw exports and publish only one month's rows anew; returns that month.
 
     All window files are read, because a month's late tickets are in later files.
+    The first run publishes the whole window, and takes the month from those rows.
     """
     from citewise.plans import pipelines, publish
 
     table_dir = f"{publish.output_root(spark)}/monthly/staged_tickets"
-    fresh = pipelines.staged_tickets(spark, path, run_ts=run_ts)
     checks = pipelines.failed_checks(run_ts)
-    if publish.latest_pointer(spark, table_dir) is None:
-        publish.publish_snapshot(fresh, table_dir, publish.version_name(run_ts), checks=checks)
+    first = publish.latest_pointer(spark, table_dir) is None
+    fresh = pipelines.staged_tickets(spark, path, run_ts=run_ts, gather_months=first)
+    if first:
+        fresh = spark.read.parquet(publish.publish_snapshot(fresh, table_dir, publish.version_name(run_ts), checks=checks, gathered=True))
     publish.publish_month(fresh, table_dir, year_month_key, checks)
     return publish.read_latest(spark, table_dir).where(F.col("year_month_key") == year_month_key)
 

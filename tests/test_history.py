@@ -152,6 +152,19 @@ def test_rebuild_and_month_keep_late_and_undated_tickets(spark, small, out_dir):
         spark.conf.set("spark.citewise.outputRoot", before)
 
 
+def test_first_run_of_a_month_stages_the_exports_once(spark, out_dir, monkeypatch):
+    from citewise.plans import jobs, pipelines
+
+    spark.createDataFrame([(1, 202501), (2, 202512), (3, None)], "id int, year_month_key int").write.parquet(f"{out_dir}/raw")
+    read, publish_month = [], publish.publish_month
+    monkeypatch.setattr(pipelines, "staged_tickets", lambda *args, **kwargs: spark.read.parquet(f"{out_dir}/raw"))
+    monkeypatch.setattr(pipelines, "failed_checks", lambda run_ts: None)
+    monkeypatch.setattr(publish, "output_root", lambda spark: f"{out_dir}/out")
+    monkeypatch.setattr(publish, "publish_month", lambda df, *args: read.extend(df.inputFiles()) or publish_month(df, *args))
+    assert [r.id for r in jobs.publish_month(spark, "unused", 202512).collect()] == [2]
+    assert read and not any("/raw/" in file for file in read)
+
+
 def test_log_append_adds_nothing_on_rerun(spark, out_dir):
     rows = spark.createDataFrame([("000001", 1), ("000002", 2), ("000002", 3)], "logged_number string, v int")
     log = f"{out_dir}/log"
