@@ -46,4 +46,4 @@ def word_pattern(words: list[str]) -> str:
 
 def file_name(c: str | Column) -> Column:
     """The part of a path after its last '/'."""
-    return F.regexp_extract(col_of(c), r"([^/]*)$", 1)
+    return F.substring_index(col_of(c), "/", -1)

@@ -16,6 +16,7 @@ from citewise.operators import classify, conform, court, dfr, history, overrides
 from citewise.plans import publish
 from citewise.plans.inputs import aggregates, exports, roster_dim
 from citewise.plans.names import score_name_agreement
+from citewise.tables import stable
 
 ETL_VERSION = "CITEWISE_ETICKET_1"
 
@@ -40,7 +41,8 @@ def staged_tickets(
         files = files.where(F.col("year_month_key").isin(*months))
     files = files.drop("year_month_key")
     valid_id = text.strip("officer_id")
-    tix = conform.tickets(files.where(valid_id.rlike(r"^[0-9]+$") & (valid_id != "0")))
+    usable = files.where(valid_id.rlike(r"^[0-9]+$") & (valid_id != "0"))
+    tix = conform.tickets(usable)
     if window_dates:
         tix = history.filter_rolling_window(tix, as_of)
     if dedupe:
@@ -70,10 +72,15 @@ def staged_tickets(
     ruled = classify.role_rule(stamped)
     window_keys = months or dates.window_month_keys(as_of)
     agg = history.one_line_per_month_type(aggregates(spark, path)).where(F.col("year_month_key").isin(*window_keys))
+    # Attribution changes neither rows nor dates, so the exported dates tell the months with detail. Each different
+    # text is parsed once; written first, as the optimizer would otherwise move the parsing back to every row.
+    detail = tix
+    if not (window_dates or dedupe):
+        exported = stable(usable.select("violation_date").distinct())
+        detail = exported.select(dates.parse_date("violation_date").alias("issue_date")).withColumn("year_month_key", dates.month_key("issue_date"))
     # Month keys are yyyymm of a parsed date: at most 12 per calendar year (under 120,000 in all), so the
     # broadcast is bounded by the calendar, and counting them first would cost a second scan of the fact.
-    # Attribution changes neither rows nor dates, so the conformed tickets tell the months.
-    detail_months = F.broadcast(tix.where(F.col("issue_date").isNotNull()).select("year_month_key").distinct())
+    detail_months = F.broadcast(detail.where(F.col("issue_date").isNotNull()).select("year_month_key").distinct())
     gaps = agg.join(detail_months, "year_month_key", "left_anti").drop("row_no").withColumns(
         {"etl_version": F.lit("HISTORICAL_SUMMARY"), "processing_timestamp": F.lit(run_ts).cast("timestamp"),
          "data_source": F.lit("MONTHLY_SUMMARY")}

@@ -125,3 +125,10 @@ def test_size_proof_decides_broadcast(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_staging_reads_the_tickets_once_to_find_months_with_detail(spark, small):
+    from citewise.plans.pipelines import staged_tickets
+
+    plan = staged_tickets(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [source_file") == 1
