@@ -602,10 +602,12 @@ def reset_historical_attribution(spark: SparkSession, path: str) -> DataFrame:
     from citewise.plans import pipelines
 
     fact = pipelines.staged_tickets(spark, path)
+    columns = ["ticket_number", "year_month_key", "type", "ticket_count", "is_aggregate", "badge", "officer_display_name", "wg2"]
+    # Of rows that share a ticket number and a place one is chosen by all exported columns; what is derived from those needn't be worked out for it.
+    exported = {*inputs.exports(spark, path).columns, "raw_ticket_number", "raw_violation_description"}
+    fact = fact.select(*(c for c in fact.columns if c in exported or c in columns))
     agg = F.coalesce(F.col("is_aggregate"), F.lit(False))
-    return staging.reset_historical_attribution(fact, agg, ~agg).select(
-        "ticket_number", "year_month_key", "type", "ticket_count", "is_aggregate", "badge", "officer_display_name", "wg2"
-    )
+    return staging.reset_historical_attribution(fact, agg, ~agg).select(*columns)
 
 
 def project_dfr_log(spark: SparkSession, path: str) -> DataFrame:

@@ -132,3 +132,9 @@ def test_staging_reads_the_tickets_once_to_find_months_with_detail(spark, small)
 
     plan = staged_tickets(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [source_file") == 1
+
+
+def test_resetting_attribution_derives_only_what_it_returns(spark, small):
+    plan = jobs.reset_historical_attribution(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "badge" in plan
+    assert not [c for c in ("data_quality_issues", "violation_category", "month_year", "data_source") if c in plan]
